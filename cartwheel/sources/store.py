@@ -112,9 +112,14 @@ class SnapshotStore:
         return True
 
     def replace(self, name: str, df: DataFrame,
-                check: Callable[[DataFrame], int] | None = None) -> WriteResult:
-        """Publish ``df`` as the table's full contents in one commit."""
-        return self._write(name, df, "base", check)
+                check: Callable[[DataFrame], int] | None = None,
+                partition_by: tuple[str, ...] = ()) -> WriteResult:
+        """Publish ``df`` as the table's full contents in one commit.
+
+        With ``partition_by`` the snapshot is laid out in Hive-style folders
+        (``column=value``) so readers can prune by those columns.
+        """
+        return self._write(name, df, "base", check, partition_by)
 
     def append(self, name: str, df: DataFrame,
                check: Callable[[DataFrame], int] | None = None) -> WriteResult:
@@ -124,12 +129,15 @@ class SnapshotStore:
         return self._write(name, df, "delta", check)
 
     def _write(self, name: str, df: DataFrame, kind: str,
-               check: Callable[[DataFrame], int] | None) -> WriteResult:
+               check: Callable[[DataFrame], int] | None,
+               partition_by: tuple[str, ...] = ()) -> WriteResult:
         staged = f"{self.table_path(name)}/{_STAGING}/{uuid.uuid4().hex}"
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         try:
-            (df.observe(observation, F.count(F.lit(1)).alias("rows"))
-               .write.mode("errorifexists").parquet(staged))
+            writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(staged)
             rows = int(observation.get.get("rows", 0) or 0)
             if check is not None:
                 violations = check(self.spark.read.schema(df.schema).parquet(staged))
