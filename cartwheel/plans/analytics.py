@@ -21,7 +21,7 @@ from cartwheel.operators.graph import ancestor_pairs, connected_components, reso
 from cartwheel.operators.itemsets import baskets, frequent_itemsets, top_pairs
 from cartwheel.operators.keys import equal_groups
 from cartwheel.operators.sequence import prior_max
-from cartwheel.plans.marts import categorised_products, counted_lines, distinct_lines
+from cartwheel.plans.marts import counted_lines, distinct_lines, with_category
 from cartwheel.sources.tables import read_source, read_sources
 
 
@@ -169,9 +169,9 @@ def approx_daily_distinct_buyers(spark: SparkSession, source_dir: str, lg_k: int
 def approx_distinct_buyers_per_category(spark: SparkSession, source_dir: str, lg_k: int = 16) -> DataFrame:
     """Distinct buyers per category over the counted lines, estimated with an HLL sketch."""
     t = read_sources(spark, source_dir)
-    lines = (distinct_lines(t["order_details"])
-             .join(t["orders"].select("order_id", "user_id"), "order_id")
-             .join(categorised_products(t["products"], t["product_categories"]), "product_id"))
+    lines = with_category(distinct_lines(t["order_details"]).join(t["orders"].select("order_id", "user_id"),
+                                                                  "order_id"),
+                          t["products"], t["product_categories"])
     return (lines.groupBy("category_id")
             .agg(distinct_estimate("user_id", lg_k).alias("buyers_estimate"))
             .select(F.col("category_id").cast("int"), "buyers_estimate"))

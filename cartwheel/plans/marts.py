@@ -44,11 +44,16 @@ def distinct_lines(order_details: DataFrame) -> DataFrame:
     return distinct_rows(order_details, LINE_COLUMNS)
 
 
-def categorised_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """``product_id, category_id, category_name`` for products whose category exists."""
-    return (products.select("product_id", "category_id")
-                    .join(categories.select("category_id", F.col("name").alias("category_name")),
-                          "category_id"))
+def with_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Attach ``category_id`` and ``category_name`` to lines whose product and category exist.
+
+    Lines join products first and the category table last: without column
+    statistics Spark estimates a join's size as the product of its inputs, so
+    joining products to categories first would make the catalogue look larger
+    than the lines and turn the lines into the broadcast side.
+    """
+    return (lines.join(products.select("product_id", "category_id"), "product_id")
+                 .join(categories.select("category_id", F.col("name").alias("category_name")), "category_id"))
 
 
 def counted_lines(order_details: DataFrame, orders: DataFrame, products: DataFrame,
@@ -60,9 +65,8 @@ def counted_lines(order_details: DataFrame, orders: DataFrame, products: DataFra
     order table contributes only its key (a semi-join), so no order column is
     read beyond ``order_id``.
     """
-    return (distinct_lines(order_details)
-            .join(orders.select("order_id"), "order_id", "left_semi")
-            .join(categorised_products(products, categories), "product_id"))
+    return with_category(distinct_lines(order_details).join(orders.select("order_id"), "order_id", "left_semi"),
+                         products, categories)
 
 
 # --------------------------------------------------------------------------

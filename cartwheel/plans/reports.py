@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.text import email_key, month_label
 from cartwheel.operators.dedupe import distinct_rows
-from cartwheel.plans.marts import categorised_products, distinct_lines
+from cartwheel.plans.marts import distinct_lines, with_category
 from cartwheel.sources.tables import read_source, read_sources
 
 KNOWN_STATUSES = ("Pending", "Completed", "Cancelled")
@@ -112,9 +112,8 @@ def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame
     """The category sales figures per calendar month of each line's order."""
     t = read_sources(spark, source_dir)
     orders = t["orders"].select("order_id", month_label(F.col("order_date")).alias("order_month"))
-    lines = (distinct_lines(t["order_details"])
-             .join(orders, "order_id")
-             .join(categorised_products(t["products"], t["product_categories"]), "product_id"))
+    lines = with_category(distinct_lines(t["order_details"]).join(orders, "order_id"),
+                          t["products"], t["product_categories"])
     per_order = (lines.groupBy("order_month", "category_id", "category_name", "order_id")
                       .agg(F.sum("total_price").alias("_sales"), F.sum("quantity").alias("_units")))
     return (per_order.groupBy("order_month", "category_id", "category_name")
@@ -126,9 +125,9 @@ def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """The best-selling products by revenue in each category (ties: smaller id first)."""
     t = read_sources(spark, source_dir)
-    lines = (_lines(t, "order_id", "product_id", "quantity", "total_price")
-             .join(t["orders"].select("order_id"), "order_id", "left_semi")
-             .join(categorised_products(t["products"], t["product_categories"]), "product_id"))
+    lines = with_category(_lines(t, "order_id", "product_id", "quantity", "total_price")
+                          .join(t["orders"].select("order_id"), "order_id", "left_semi"),
+                          t["products"], t["product_categories"])
     per_product = (lines.groupBy("category_id", "product_id")
                         .agg(F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
                              F.sum("quantity").cast("bigint").alias("units")))
