@@ -13,10 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts (overflow raises instead of
-# wrapping), a fixed session time zone so zoned parsing is reproducible, and
+# wrapping), a fixed session time zone so zoned parsing is reproducible,
 # adaptive execution for runtime join selection, skew splitting and partition
-# coalescing.
+# coalescing, and the RocksDB state store so streaming state spills to disk
+# instead of living in executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
