@@ -79,12 +79,18 @@ def ancestor_pairs(categories: DataFrame) -> DataFrame:
                                                                     .alias("jump")))
             .checkpoint())
     reach = cats.select("category_id", F.col("category_id").alias("ancestor_id")).checkpoint()
-    n = cats.count()
-    for _ in range(_rounds(n)):
+    size = reach.count()
+    for _ in range(_rounds(size)):
         via = (jump.filter(F.col("jump").isNotNull())
                .join(reach.select(F.col("category_id").alias("jump"), F.col("ancestor_id")), "jump")
                .select("category_id", "ancestor_id"))
         reach = reach.unionByName(via).dropDuplicates().checkpoint()
+        grown = reach.count()
+        # If a round adds nothing, the node 2^k steps up was already reached
+        # (the walk ended or entered a cycle), so every set is complete.
+        if grown == size:
+            break
+        size = grown
         jump = (jump.join(jump.select(F.col("category_id").alias("jump"), F.col("jump").alias("_next")), "jump", "left")
                 .select("category_id", F.col("_next").alias("jump")).checkpoint())
     return reach

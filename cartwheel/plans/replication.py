@@ -183,19 +183,19 @@ def replicate_order_lines_snapshot(spark: SparkSession, source_dir: str, store_r
     return store.read("order_details", REPLICA["order_details"].schema)
 
 
-def create_tables(store: SnapshotStore, specs: dict[str, TableSpec]) -> list[tuple[str, bool, int]]:
-    """Create each missing table empty; leave existing tables and their rows alone."""
-    out = []
-    for name, spec in specs.items():
-        created = store.create(name, spec.schema)
-        out.append((name, created, store.row_count(name)))
-    return out
+def create_tables(store: SnapshotStore, specs: dict[str, TableSpec]) -> dict[str, bool]:
+    """Create each missing table empty; leave existing tables and their rows alone.
+
+    Returns whether each table was created by this call.
+    """
+    return {name: store.create(name, spec.schema) for name, spec in specs.items()}
 
 
 def create_shop_tables(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """Make sure the five replica tables and both marts exist; report ``table_name, created, row_count``."""
     specs = {**{n: REPLICA[n] for n in TABLE_ORDER}, **MARTS}
-    return spark.createDataFrame(create_tables(store, specs),
+    created = create_tables(store, specs)
+    return spark.createDataFrame([(name, made, 0 if made else store.row_count(name)) for name, made in created.items()],
                                  "table_name string, created boolean, row_count bigint")
 
 
@@ -214,7 +214,8 @@ def daily_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
     sources, errors = _read_sources_safely(spark, source_dir)
     steps = []
     for result in replicate_all(spark, sources, store, errors=errors):
-        steps.append((result.table_name, result.status, store.row_count(result.table_name)))
+        rows = result.rows_written if result.status == "ok" else store.row_count(result.table_name)
+        steps.append((result.table_name, result.status, rows))
         if on_step:
             on_step(result.table_name)
     replica = {n: store.read(n, REPLICA[n].schema) for n in TABLE_ORDER}
@@ -225,8 +226,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
     ]
     for spec, build in builds:
         try:
-            marts.materialize_mart(build(), store, spec)
-            steps.append((spec.name, "ok", store.row_count(spec.name)))
+            steps.append((spec.name, "ok", marts.materialize_mart(build(), store, spec)))
         except Exception:
             steps.append((spec.name, "failed", store.row_count(spec.name)))
         if on_step:
