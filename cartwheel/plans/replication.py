@@ -413,3 +413,24 @@ WITH l AS (SELECT DISTINCT * FROM order_details)
 SELECT l.*, strftime(o.order_date, '%Y-%m') AS order_month
 FROM l LEFT JOIN shop_orders o ON l.order_id = o.order_id
 """
+
+
+def _replica_check_sql(name: str, file_name: str) -> str:
+    spec = REPLICA[name]
+    rules = [f"{c} IS NULL" for c in spec.not_null]
+    rules += [f"COALESCE(length({c}) > {n}, false)" for c, n in spec.text_limits.items()]
+    rules += [f"({c} IS NOT NULL AND TRY_CAST({c} AS INTEGER) IS NULL)" for c in INT_COLUMNS
+              if c in spec.names and spec.column(c).dtype.simpleString() == "int"]
+    key = spec.key[0]
+    return f"""
+SELECT '{name}' AS table_name, CASE WHEN v = 0 THEN 'ok' ELSE 'failed' END AS status,
+       CAST(CASE WHEN v = 0 THEN n END AS BIGINT) AS rows_written, CAST(v AS BIGINT) AS violations
+FROM (SELECT COUNT(*) AS n, COALESCE(SUM(CASE WHEN k IS NULL OR kc > 1 OR bad THEN 1 ELSE 0 END), 0) AS v
+      FROM (SELECT {key} AS k, COUNT(*) OVER (PARTITION BY {key}) AS kc, ({" OR ".join(rules) or "false"}) AS bad
+            FROM (SELECT DISTINCT * FROM {file_name}) d) x) y"""
+
+
+REPLICATE_ALL_TABLES_SQL = "\nUNION ALL".join(
+    _replica_check_sql(name, file_name) for name, file_name in
+    (("users", "shop_users"), ("products", "products"), ("orders", "shop_orders"),
+     ("order_details", "order_details"), ("product_categories", "product_categories")))

@@ -118,3 +118,13 @@ def test_schema_conformance_missing_and_extra(spark):
 def test_decimal_kept_exact(spark):
     df = spark.createDataFrame([(D("2.675"),)], "x decimal(10,3)")
     assert df.select(F.col("x").cast("decimal(10,2)")).first()[0] == D("2.68")
+
+
+def test_assign_keys_continues_after_existing(spark):
+    from cartwheel.operators.keys import assign_keys
+    existing = spark.createDataFrame([(i,) for i in range(1, 8)], "product_id long")
+    new = spark.createDataFrame([("c",), ("a",), ("b",)], "name string")
+    got = sorted((r.name, r.product_id) for r in assign_keys(new, "product_id", ["name"], existing).collect())
+    assert got == [("a", 8), ("b", 9), ("c", 10)]
+    fresh = sorted(r.product_id for r in assign_keys(new, "product_id", ["name"]).collect())
+    assert fresh == [1, 2, 3]

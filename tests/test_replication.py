@@ -20,6 +20,7 @@ CASES = [
     (rep.replicate_orders_snapshot, rep.REPLICATED_ORDERS_SQL),
     (rep.replicate_order_lines_snapshot, rep.REPLICATED_ORDER_LINES_SQL),
     (rep.export_order_lines_by_month, rep.EXPORT_ORDER_LINES_BY_MONTH_SQL),
+    (rep.replicate_all_tables, rep.REPLICATE_ALL_TABLES_SQL),
 ]
 
 
