@@ -27,8 +27,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SEGMENT_PREFIX = "seg-"
@@ -132,15 +131,16 @@ class SnapshotStore:
                check: Callable[[DataFrame], int] | None,
                partition_by: tuple[str, ...] = ()) -> WriteResult:
         staged = f"{self.table_path(name)}/{_STAGING}/{uuid.uuid4().hex}"
-        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         try:
-            writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(staged)
-            rows = int(observation.get.get("rows", 0) or 0)
+            written = self.spark.read.schema(df.schema).parquet(staged)
+            # Row counts of Parquet files come from their footers.
+            rows = written.count()
             if check is not None:
-                violations = check(self.spark.read.schema(df.schema).parquet(staged))
+                violations = check(written)
                 if violations:
                     raise TableCheckError(name, violations)
         except BaseException:
