@@ -152,13 +152,14 @@ def materialize_mart(df: DataFrame, store: SnapshotStore, spec: TableSpec,
     checked together first, and a clash raises before anything is published.
     Returns the number of rows written.
     """
-    store.create(spec.name, spec.schema)
     typed = df.select([F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
     key = spec.key[0] if spec.key else None
     if mode == "replace":
+        # The replacement is itself the first snapshot of a missing table.
         check = _key_check(None, key) if key else None
         return store.replace(spec.name, typed, check).rows
     if mode == "append":
+        store.create(spec.name, spec.schema)
         if key:
             clashes = _key_check(store.read(spec.name, spec.schema), key)(typed)
             if clashes:
