@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.checks import INT_COLUMNS
+from cartwheel.operators.checks import INT_COLUMNS, foreign_key_violations
 from cartwheel.operators.clean import conform, null_zero_timestamps
 from cartwheel.operators.dedupe import distinct_rows
 from cartwheel.plans import marts
@@ -92,12 +92,15 @@ def replica_violations(rows: DataFrame, spec: TableSpec) -> int:
     return int(per_key.agg(F.sum(bad_rows)).first()[0] or 0)
 
 
-def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, clean: bool = True) -> TableResult:
+def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, clean: bool = True,
+                    parents: dict[str, DataFrame] | None = None) -> TableResult:
     """Replace the replica table ``spec.name`` with the source snapshot.
 
     Raises :class:`ReplicationError` (nothing published) when a row breaks the
-    replica's rules.  The distinct snapshot is persisted so the rule check and
-    the write read the same rows without repeating the dedup shuffle.
+    replica's rules.  Foreign keys are not checked unless ``parents`` maps the
+    referenced table names to their rows; then an orphan also fails the load.
+    The distinct snapshot is persisted so the checks and the write read the
+    same rows without repeating the dedup shuffle.
     """
     rows = distinct_rows(source.toDF(*spec.names) if len(source.columns) == len(spec.columns) else source,
                          spec.names)
@@ -106,6 +109,10 @@ def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, cl
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         violations = replica_violations(rows, spec)
+        for column, parent_table, parent_column in spec.foreign_keys:
+            if parents and parent_table in parents:
+                violations += foreign_key_violations(rows, column, parents[parent_table], parent_column,
+                                                     spec.key[0]).count()
         if violations:
             raise ReplicationError(spec.name, violations)
         written = store.replace(spec.name, conform(rows, spec))

@@ -100,3 +100,14 @@ def test_create_tables_is_idempotent(spark, scratch):
     assert len(first) == 7 and all(created and rows == 0 for created, rows in first.values())
     second = {r.table_name: (r.created, r.row_count) for r in rep.create_shop_tables(spark, store).collect()}
     assert all(not created for created, _ in second.values())
+
+
+def test_foreign_key_check_is_opt_in(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    orders = spark.createDataFrame([(1, 42, None, D("1.00"), "Pending", None)],
+                                   "order_id bigint, user_id bigint, order_date timestamp_ntz, "
+                                   "total_amount decimal(10,2), status string, delivery_date date")
+    users = spark.createDataFrame([(1,)], "user_id bigint")
+    assert rep.replicate_table(orders, store, REPLICA["orders"]).status == "ok"
+    with pytest.raises(rep.ReplicationError):
+        rep.replicate_table(orders, store, REPLICA["orders"], parents={"users": users})
