@@ -36,9 +36,6 @@ from cartwheel.sources.tables import (EXTRACT_COLUMNS, SOURCE_FILES, read_file,
 PRIMARY_KEYS = {"users": "user_id", "products": "product_id", "orders": "order_id",
                 "order_details": "order_detail_id", "product_categories": "category_id"}
 
-TYPED_ORDERS_SCHEMA = ("order_id bigint, user_id int, order_date timestamp_ntz, total_amount decimal(10,2), "
-                       "status string, delivery_date date")
-
 
 # --------------------------------------------------------------------------
 # The orders text export

@@ -34,10 +34,12 @@ from cartwheel.operators.clean import conform, null_zero_timestamps
 from cartwheel.operators.dedupe import distinct_rows
 from cartwheel.plans import marts
 from cartwheel.plans.marts import LINE_COLUMNS
+from cartwheel.plans.quality import LOAD_ORDERS_EXTRACT_SQL, classify_orders_extract, good_rows
 from cartwheel.schemas import MARTS, REPLICA, TABLE_ORDER, TableSpec
 from cartwheel.session import new_work_dir
 from cartwheel.sources.store import SnapshotStore
-from cartwheel.sources.tables import read_replica_orders, read_source, read_sources
+from cartwheel.sources.tables import (EXTRACT_COLUMNS, read_orders_extract, read_replica_orders, read_source,
+                                      read_sources)
 
 ORDER_COLUMNS = ("order_id", "user_id", "order_date", "total_amount", "status", "delivery_date")
 ORDER_VALUE_COLUMNS = ORDER_COLUMNS[1:]
@@ -345,6 +347,25 @@ def merge_orders(source: DataFrame, store: SnapshotStore, name: str = "orders")
     return counts
 
 
+def extract_source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of the legacy text export that disagree with the source orders table.
+
+    The export's rows that convert cleanly (the rules of the export loader) are
+    compared with ``shop_orders`` on order_id, NULL-safely and exactly.  One
+    row per exported order that is missing from the source (``not_in_source``)
+    or differs in any column (``differs``, with the columns in table order).
+    """
+    exported = good_rows(classify_orders_extract(distinct_rows(read_orders_extract(spark, source_dir),
+                                                               EXTRACT_COLUMNS)))
+    cmp = _compared(exported, read_source(spark, source_dir, "orders")).filter(F.col("_in_s"))
+    changed = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in ORDER_VALUE_COLUMNS]),
+                       lambda x: x.isNotNull())
+    kind = F.when(~F.col("_in_r"), F.lit("not_in_source")).when(_any_change(), F.lit("differs"))
+    return (cmp.withColumn("change_type", kind).filter(F.col("change_type").isNotNull())
+               .select("order_id", "change_type",
+                       F.when(F.col("change_type") == "differs", changed).alias("changed_columns")))
+
+
 def export_order_lines_by_month(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the distinct lines, tagged with their order's month, partitioned by month.
 
@@ -404,6 +425,24 @@ SELECT (SELECT COUNT(*) FROM shop_orders) AS source_rows,
        (SELECT CAST(SUM(total_amount) AS DECIMAL(20,2)) FROM replica_orders) AS replica_amount
 """
 
+def _extract_differences_sql() -> str:
+    diffs = ",\n         ".join(
+        f"CASE WHEN {'CAST(e.user_id AS BIGINT)' if c == 'user_id' else 'e.' + c} IS DISTINCT FROM "
+        f"{'CAST(s.user_id AS BIGINT)' if c == 'user_id' else 's.' + c} THEN '{c}' END"
+        for c in ORDER_VALUE_COLUMNS)
+    return f"""
+WITH e AS ({LOAD_ORDERS_EXTRACT_SQL}),
+     c AS (SELECT e.order_id, s.order_id IS NULL AS missing,
+                  list_filter([{diffs}], lambda x: x IS NOT NULL) AS cols
+           FROM e LEFT JOIN shop_orders s ON e.order_id = s.order_id)
+SELECT order_id, CASE WHEN missing THEN 'not_in_source' ELSE 'differs' END AS change_type,
+       CASE WHEN missing THEN NULL ELSE cols END AS changed_columns
+FROM c WHERE missing OR len(cols) > 0
+"""
+
+
+EXTRACT_SOURCE_DIFFERENCES_SQL = _extract_differences_sql()
+
 REPLICATED_ORDERS_SQL = """
 SELECT order_id, CAST(user_id AS INTEGER) AS user_id, order_date, total_amount, status, delivery_date
 FROM shop_orders

@@ -21,6 +21,7 @@ CASES = [
     (rep.replicate_order_lines_snapshot, rep.REPLICATED_ORDER_LINES_SQL),
     (rep.export_order_lines_by_month, rep.EXPORT_ORDER_LINES_BY_MONTH_SQL),
     (rep.replicate_all_tables, rep.REPLICATE_ALL_TABLES_SQL),
+    (rep.extract_source_differences, rep.EXTRACT_SOURCE_DIFFERENCES_SQL),
 ]
 
 
