@@ -25,8 +25,11 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # TEST_SESSION_TIME_ZONE runs the suite in another session time zone; the
+    # jobs must not depend on it.
     session = build_session("local[4]", "cartwheel-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.sql.session.timeZone": os.environ.get("TEST_SESSION_TIME_ZONE", "UTC")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
