@@ -22,6 +22,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import ensure_checkpoint_dir
+
 
 def baskets(order_details: DataFrame) -> DataFrame:
     """Distinct ``order_id, product_id`` pairs."""
@@ -39,7 +41,13 @@ def pair_counts(b: DataFrame) -> DataFrame:
 
 
 def top_pairs(b: DataFrame, top: int = 100, seed_items: int | None = None) -> DataFrame:
-    """The ``top`` pairs by number of baskets (ties: smaller ids first), exactly."""
+    """The ``top`` pairs by number of baskets (ties: smaller ids first), exactly.
+
+    The baskets are read three times, so they are checkpointed once to the
+    shared checkpoint folder rather than deduplicated three times.
+    """
+    ensure_checkpoint_dir(b.sparkSession)
+    b = b.checkpoint()
     item_counts = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     k = seed_items or max(2 * top, 50)
     seeds = item_counts.orderBy(F.col("_n").desc(), "product_id").limit(k).select("product_id")
@@ -61,13 +69,15 @@ def frequent_itemsets(b: DataFrame, min_support: str = "0.005") -> DataFrame:
     ``min_support`` is a decimal string so the threshold is compared exactly.
     """
     frac = Fraction(min_support)
+    ensure_checkpoint_dir(b.sparkSession)
+    b = b.checkpoint()
     n = b.select("order_id").distinct().count()
 
     def frequent(col: str = "orders"):
         return F.col(col) * F.lit(frac.denominator) >= F.lit(n * frac.numerator)
 
     singles = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).filter(frequent())
-    b1 = b.join(singles.select("product_id"), "product_id", "left_semi")
+    b1 = b.join(singles.select("product_id"), "product_id", "left_semi").checkpoint()
     pairs = pair_counts(b1).filter(frequent())
     in_basket = _pairs_in_baskets(b1).join(pairs.select("product_a", "product_b"),
                                            ["product_a", "product_b"], "left_semi")

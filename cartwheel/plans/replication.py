@@ -233,13 +233,20 @@ def daily_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
         (MARTS["sales_by_category"], lambda: marts.sales_by_category(
             replica["order_details"], replica["orders"], replica["products"], replica["product_categories"])),
     ]
-    for spec, build in builds:
+
+    def build_one(spec: TableSpec, build: Callable[[], DataFrame]) -> tuple[str, str, int]:
         try:
-            steps.append((spec.name, "ok", marts.materialize_mart(build(), store, spec)))
+            return spec.name, "ok", marts.materialize_mart(build(), store, spec)
         except Exception:
-            steps.append((spec.name, "failed", store.row_count(spec.name)))
-        if on_step:
-            on_step(spec.name)
+            return spec.name, "failed", store.row_count(spec.name)
+
+    # The two marts share no output, so they are built as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = [pool.submit(build_one, spec, build) for spec, build in builds]
+        for future in futures:
+            steps.append(future.result())
+            if on_step:
+                on_step(steps[-1][0])
     return spark.createDataFrame(steps, "step string, status string, rows bigint")
 
 

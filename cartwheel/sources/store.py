@@ -103,6 +103,14 @@ class SnapshotStore:
 
     # -- writing ------------------------------------------------------------
 
+    def compact(self, name: str, schema: T.StructType | None = None) -> WriteResult:
+        """Rewrite the table's base and deltas as one new base snapshot.
+
+        Appending tables (streaming ledgers) gain one segment per write;
+        compacting keeps the number of files a reader lists bounded.
+        """
+        return self.replace(name, self.read(name, schema))
+
     def create(self, name: str, schema: T.StructType) -> bool:
         """Create the table empty if it is missing; return whether it was made."""
         if self.exists(name):

@@ -121,3 +121,14 @@ def test_keyed_append_refused_before_write(spark, scratch):
     with pytest.raises(TableCheckError):
         marts.materialize_mart(df, store, SALES_BY_CATEGORY, mode="append")
     assert store.row_count("sales_by_category") == 1
+
+
+def test_store_compaction_keeps_rows(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    df = spark.range(5).withColumnRenamed("id", "k")
+    store.replace("t", df)
+    store.append("t", df)
+    store.append("t", df)
+    assert len(store.segments("t")) == 3
+    store.compact("t")
+    assert len(store.segments("t")) == 1 and store.row_count("t") == 15
