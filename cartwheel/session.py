@@ -85,3 +85,24 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path (not yet created) under the work root."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of Parquet on a cluster.
+
+    Start with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` of input (never fewer than the cluster's
+    cores, so every core has work), and let adaptive execution coalesce the
+    small ones and split skewed join partitions.  Scan splits use the same
+    target size.
+    """
+    cores = executor_cores * executors
+    partitions = max(cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(cores),
+    }
