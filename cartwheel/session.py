@@ -91,14 +91,16 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
                  target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of Parquet on a cluster.
 
-    Start with enough shuffle partitions that each holds about
-    ``target_partition_bytes`` of input (never fewer than the cluster's
-    cores, so every core has work), and let adaptive execution coalesce the
-    small ones and split skewed join partitions.  Scan splits use the same
-    target size.
+    Scan splits hold about ``target_partition_bytes``.  Shuffles start with
+    one partition per ``target_partition_bytes`` of input, but at least one
+    per core and at most eight per core: every map task writes a block for
+    every reduce partition, so the block count grows with the product of the
+    two and an uncapped count would swamp the shuffle service.  Adaptive
+    execution then coalesces small partitions and splits skewed join
+    partitions.
     """
     cores = executor_cores * executors
-    partitions = max(cores, -(-input_bytes // target_partition_bytes))
+    partitions = min(8 * cores, max(cores, -(-input_bytes // target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
