@@ -65,3 +65,21 @@ def test_generate_job_sizes_from_extract(spark, small_dir):
     orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet").count()
     assert got["orders"] == (orders, 0) and got["order_details"][1] == 0
     assert orders <= got["order_details"][0] <= 5 * orders
+
+
+def test_marts_over_replica_equal_marts_over_source(spark, scratch):
+    from cartwheel.plans import marts, replication
+    from cartwheel.schemas import REPLICA
+    from cartwheel.sources.store import SnapshotStore
+    shop = g.generate_shop(spark, users=80, categories=10, products=60, orders=300, seed=21)
+    store = SnapshotStore(spark, scratch)
+    results = replication.replicate_all(spark, shop, store)
+    assert all(r.status == "ok" for r in results), results
+    replica = {n: store.read(n, REPLICA[n].schema) for n in shop}
+    from_source = marts.sales_by_category(shop["order_details"], shop["orders"], shop["products"],
+                                          shop["product_categories"])
+    from_replica = marts.sales_by_category(replica["order_details"], replica["orders"], replica["products"],
+                                           replica["product_categories"])
+    assert _rows(from_source) == _rows(from_replica) and from_source.count() > 0
+    assert _rows(marts.user_activity(shop["users"], shop["orders"])) == \
+        _rows(marts.user_activity(replica["users"], replica["orders"]))
