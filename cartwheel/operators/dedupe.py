@@ -22,6 +22,19 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates()
 
 
+def distinct_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``, for tables where rows sharing a key are exact copies.
+
+    Equal to :func:`distinct_rows` on such tables, but only the key is hashed
+    and compared, and columns the caller never reads are pruned before the
+    shuffle.  Copies still collapse on the map side first.  Use
+    :func:`distinct_rows` where a key may carry different rows.
+    """
+    if columns is not None:
+        df = df.select(*columns)
+    return df.dropDuplicates([key])
+
+
 def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
     """Keys carried with more than one distinct row.
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.dedupe import distinct_rows
+from cartwheel.operators.dedupe import distinct_by_key, distinct_rows
 from cartwheel.schemas import SALES_BY_CATEGORY, USER_ACTIVITY, TableSpec
 from cartwheel.session import new_work_dir
 from cartwheel.sources.store import SnapshotStore, TableCheckError
@@ -40,8 +40,12 @@ LINE_COLUMNS = ("order_detail_id", "order_id", "product_id", "quantity", "price_
 # --------------------------------------------------------------------------
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
-    """Order lines with exact repeats collapsed."""
-    return distinct_rows(order_details, LINE_COLUMNS)
+    """Order lines with exact repeats collapsed.
+
+    Lines that share an ``order_detail_id`` are copies of one another, so the
+    repeats collapse on that key alone.
+    """
+    return distinct_by_key(order_details, "order_detail_id", LINE_COLUMNS)
 
 
 def with_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

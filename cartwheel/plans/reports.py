@@ -3,10 +3,9 @@
 Every report is a DataFrame plan over the extract folder.  Patterns used
 throughout:
 
-* Exact repeated order lines are collapsed before anything is summed.  Where a
-  report needs only some line columns, the dedup runs over those columns plus
-  ``order_detail_id``; rows sharing an ``order_detail_id`` are copies, so that
-  equals deduplicating whole rows while shuffling less.
+* Exact repeated order lines are collapsed before anything is summed.  Rows
+  sharing an ``order_detail_id`` are copies, so the dedup hashes that key alone
+  and carries only the columns the report reads.
 * Distinct counts are two-level aggregations (group by the counted key first),
   which Spark runs with map-side partial aggregation and no Expand.
 * Windows run only on already aggregated tables whose size does not grow with
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import email_key, month_label
-from cartwheel.operators.dedupe import distinct_rows
+from cartwheel.operators.dedupe import distinct_by_key, distinct_rows
 from cartwheel.plans.marts import distinct_lines, with_category
 from cartwheel.sources.tables import read_source, read_sources
 
@@ -31,7 +30,7 @@ KNOWN_STATUSES = ("Pending", "Completed", "Cancelled")
 
 def _lines(t: dict[str, DataFrame], *columns: str) -> DataFrame:
     """Distinct order lines projected to ``order_detail_id`` plus ``columns``."""
-    return distinct_rows(t["order_details"], ("order_detail_id",) + columns)
+    return distinct_by_key(t["order_details"], "order_detail_id", ("order_detail_id",) + columns)
 
 
 def _dated_orders(orders: DataFrame) -> DataFrame:
