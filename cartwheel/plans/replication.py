@@ -7,8 +7,9 @@ and deletes since the last refresh all carry over.  Per table:
 2. count the rows breaking the replica's rules: a NULL key or a key carried by
    another, different row; NULL in a NOT NULL column; an id that does not fit
    INT; text over its declared length;
-3. if any row breaks a rule the table fails and keeps its previous contents;
-   otherwise it is cast to the replica types and published in one commit.
+3. the rows are staged in the replica types and the rules are checked on the
+   staged copy; if any row breaks a rule the table fails and keeps its previous
+   contents, otherwise the staged copy is published in one commit.
 
 Foreign keys are not checked during the load (the replica is loaded with those
 checks off); :func:`cartwheel.operators.checks.foreign_key_violations` reports
@@ -37,7 +38,7 @@ from cartwheel.plans.marts import LINE_COLUMNS
 from cartwheel.plans.quality import LOAD_ORDERS_EXTRACT_SQL, classify_orders_extract, good_rows
 from cartwheel.schemas import MARTS, REPLICA, TABLE_ORDER, TableSpec
 from cartwheel.session import new_work_dir
-from cartwheel.sources.store import SnapshotStore
+from cartwheel.sources.store import SnapshotStore, TableCheckError
 from cartwheel.sources.tables import (EXTRACT_COLUMNS, read_orders_extract, read_replica_orders, read_source,
                                       read_sources)
 
@@ -94,32 +95,43 @@ def replica_violations(rows: DataFrame, spec: TableSpec) -> int:
     return int(per_key.agg(F.sum(bad_rows)).first()[0] or 0)
 
 
+def _narrowed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows in the replica's column types; a value that does not fit becomes NULL.
+
+    Every column that narrows (user_id, product_id) is a key or NOT NULL in the
+    replica, so a value lost here shows up as a rule violation in the check.
+    """
+    return rows.select([F.col(c.name).try_cast(c.dtype).alias(c.name) for c in spec.columns])
+
+
 def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, clean: bool = True,
                     parents: dict[str, DataFrame] | None = None) -> TableResult:
     """Replace the replica table ``spec.name`` with the source snapshot.
 
-    Raises :class:`ReplicationError` (nothing published) when a row breaks the
-    replica's rules.  Foreign keys are not checked unless ``parents`` maps the
-    referenced table names to their rows; then an orphan also fails the load.
-    The distinct snapshot is persisted so the checks and the write read the
-    same rows without repeating the dedup shuffle.
+    The distinct, cleaned rows are written once to the store's staging area in
+    the replica types; the rules are then checked on that staged copy, so the
+    check sees exactly the rows that would be published.  If any row breaks a
+    rule, :class:`ReplicationError` is raised and nothing is published.
+    Foreign keys are checked only when ``parents`` maps the referenced table
+    names to their rows; then an orphan also fails the load.
     """
     rows = distinct_rows(source.toDF(*spec.names) if len(source.columns) == len(spec.columns) else source,
                          spec.names)
     if clean:
         rows = null_zero_timestamps(rows)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        violations = replica_violations(rows, spec)
+
+    def check(staged: DataFrame) -> int:
+        violations = replica_violations(staged, spec)
         for column, parent_table, parent_column in spec.foreign_keys:
             if parents and parent_table in parents:
-                violations += foreign_key_violations(rows, column, parents[parent_table], parent_column,
+                violations += foreign_key_violations(staged, column, parents[parent_table], parent_column,
                                                      spec.key[0]).count()
-        if violations:
-            raise ReplicationError(spec.name, violations)
-        written = store.replace(spec.name, conform(rows, spec))
-    finally:
-        rows.unpersist()
+        return violations
+
+    try:
+        written = store.replace(spec.name, _narrowed(rows, spec), check)
+    except TableCheckError as err:
+        raise ReplicationError(spec.name, err.violations) from None
     return TableResult(spec.name, "ok", written.rows, 0)
 
 
