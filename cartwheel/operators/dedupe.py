@@ -22,8 +22,8 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates()
 
 
-def distinct_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``, for tables where rows sharing a key are exact copies.
+def distinct_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` (a column or columns), for tables where rows sharing a key are exact copies.
 
     Equal to :func:`distinct_rows` on such tables, but only the key is hashed
     and compared, and columns the caller never reads are pruned before the
@@ -32,7 +32,7 @@ def distinct_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = Non
     """
     if columns is not None:
         df = df.select(*columns)
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
 
 
 def conflicting_versions(df: DataFrame, key: str) -> DataFrame:

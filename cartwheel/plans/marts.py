@@ -43,9 +43,11 @@ def distinct_lines(order_details: DataFrame) -> DataFrame:
     """Order lines with exact repeats collapsed.
 
     Lines that share an ``order_detail_id`` are copies of one another, so the
-    repeats collapse on that key alone.
+    repeats collapse on (``order_id``, ``order_detail_id``): copies agree on
+    both, and keying on ``order_id`` too lets a shuffle by ``order_id`` (the
+    join to orders, the per-order aggregations) serve the dedup as well.
     """
-    return distinct_by_key(order_details, "order_detail_id", LINE_COLUMNS)
+    return distinct_by_key(order_details, ["order_id", "order_detail_id"], LINE_COLUMNS)
 
 
 def with_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

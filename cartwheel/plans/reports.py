@@ -30,7 +30,8 @@ KNOWN_STATUSES = ("Pending", "Completed", "Cancelled")
 
 def _lines(t: dict[str, DataFrame], *columns: str) -> DataFrame:
     """Distinct order lines projected to ``order_detail_id`` plus ``columns``."""
-    return distinct_by_key(t["order_details"], "order_detail_id", ("order_detail_id",) + columns)
+    key = ["order_id", "order_detail_id"] if "order_id" in columns else ["order_detail_id"]
+    return distinct_by_key(t["order_details"], key, ("order_detail_id",) + columns)
 
 
 def _dated_orders(orders: DataFrame) -> DataFrame:
