@@ -222,7 +222,7 @@ def sample_orders_by_status(spark: SparkSession, source_dir: str, fraction: floa
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: tables are views under their file names.
+# Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
 
 RFM_SCORES_SQL = """

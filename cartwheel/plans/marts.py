@@ -244,7 +244,7 @@ def mart_append_rerun(spark: SparkSession, source_dir: str, store_root: str | No
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: tables are views under their file names.
+# Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
 
 SALES_BY_CATEGORY_SQL = """

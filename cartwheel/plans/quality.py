@@ -211,7 +211,7 @@ def renumber_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: tables are views under their file names.
+# Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
 
 _ZERO = "'0000-00-00 00:00:00'"

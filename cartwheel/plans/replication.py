@@ -401,7 +401,7 @@ def export_order_lines_by_month(spark: SparkSession, source_dir: str, store_root
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: tables are views under their file names.
+# Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
 
 _NE = "{a} IS DISTINCT FROM {b}"

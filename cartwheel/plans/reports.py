@@ -320,7 +320,7 @@ def uncategorized_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: tables are views under their file names.
+# Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
 
 DAILY_ORDER_SUMMARY_SQL = """

@@ -70,7 +70,7 @@ def normalise(rows) -> list[tuple]:
 
 
 def assert_same_rows(df, sql: str, folder: str) -> None:
-    """The Spark result equals the reference SQL's rows, in any order."""
+    """The Spark result equals the check SQL's rows, in any order."""
     got = normalise([tuple(r) for r in df.collect()])
     want = normalise(duckdb_rows(sql, folder))
     assert len(got) == len(want), (len(got), len(want))

@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_check_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
 

@@ -1,4 +1,4 @@
-"""Marts: golden rows on a hand-built edge case and equality with the reference SQL."""
+"""Marts: golden rows on a hand-built edge case and equality with the check SQL."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ def test_user_spend_overflow_raises(edge, spark):
         narrow.collect()
 
 
-def test_marts_match_reference_sql(spark, sf_dir):
+def test_marts_match_check_sql(spark, sf_dir):
     assert_same_rows(marts.sales_by_category_report(spark, sf_dir), marts.SALES_BY_CATEGORY_SQL, sf_dir)
     assert_same_rows(marts.category_sales_summary_report(spark, sf_dir), marts.CATEGORY_SALES_SUMMARY_SQL, sf_dir)
     assert_same_rows(marts.user_activity_by_status_report(spark, sf_dir), marts.USER_ACTIVITY_BY_STATUS_SQL, sf_dir)

@@ -1,4 +1,4 @@
-"""Quality jobs: reference SQL equality, dirty-input cases and numbering laws."""
+"""Quality jobs: check SQL equality, dirty-input cases and numbering laws."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_job_matches_reference_sql(spark, job, sql, scale):
+def test_quality_job_matches_check_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
 

@@ -1,4 +1,4 @@
-"""Reports: each equals its reference SQL over the sf0.01 extract."""
+"""Reports: each equals its check SQL over the sf0.01 extract."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf_dir, job, sql):
+def test_report_matches_check_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), sql, sf_dir)
 
 
