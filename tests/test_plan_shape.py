@@ -64,3 +64,12 @@ def test_zero_timestamp_rule_is_exact_and_idempotent(spark, values):
     once = [r.t for r in null_zero_timestamps(df).collect()]
     assert once == [None if v == "0000-00-00 00:00:00" else v for v in values]
     assert [r.t for r in null_zero_timestamps(null_zero_timestamps(df)).collect()] == once
+
+
+def test_cluster_settings_scale_with_input_and_cores():
+    from cartwheel.session import cluster_conf
+    big = cluster_conf(100 * 2**40, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 8 * 8000
+    small = cluster_conf(10 * 2**30, executor_cores=8, executors=10)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert small["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
