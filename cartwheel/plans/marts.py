@@ -218,7 +218,7 @@ def user_activity_by_status_report(spark: SparkSession, source_dir: str) -> Data
 
 
 def mart_append_rerun(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """Store both marts twice in append mode, as the original daily jobs did.
+    """Store both marts twice in append mode, as a daily job that only appends would.
 
     The user mart has no key, so the second run adds a second copy of every row.
     The category mart is keyed on category_id, so the second append is refused

@@ -135,8 +135,8 @@ REPLICA = {
     "product_categories": PRODUCT_CATEGORIES,
 }
 
-# The marts.  total_spent is wider than the original DECIMAL(10,2) so that a
-# busy account's lifetime spend fits.
+# The marts.  total_spent is DECIMAL(20,2) rather than DECIMAL(10,2) so that
+# a busy account's lifetime spend fits.
 USER_ACTIVITY = TableSpec("user_activity", (
     Column("user_id", INT),
     Column("first_name", TEXT),
