@@ -231,10 +231,13 @@ def daily_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
     at any point ends in the same tables as one uninterrupted run.
     """
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "daily"))
-    create_tables(store, {n: REPLICA[n] for n in TABLE_ORDER})
     sources, errors = _read_sources_safely(spark, source_dir)
+    results = replicate_all(spark, sources, store, errors=errors)
+    # A table that failed before it ever loaded exists empty, so the marts see
+    # the replica as it stands.
+    create_tables(store, {n: REPLICA[n] for n in TABLE_ORDER})
     steps = []
-    for result in replicate_all(spark, sources, store, errors=errors):
+    for result in results:
         rows = result.rows_written if result.status == "ok" else store.row_count(result.table_name)
         steps.append((result.table_name, result.status, rows))
         if on_step:
