@@ -96,34 +96,54 @@ def ancestor_pairs(categories: DataFrame) -> DataFrame:
     return reach
 
 
-def connected_components(memberships: DataFrame, node: str = "user_id", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+def linked_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """``node, component`` for every node of ``edges``: the smallest node it can reach.
+
+    Alternating stars: every node passes its smallest neighbour on to its larger
+    neighbours, then to its smaller ones, until each component is a star around
+    its smallest node. Paths shrink by a constant factor a round whatever the
+    order of the ids, and the number of edges never grows. Nodes linked only to
+    themselves and null ends are left out.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+
+    def canonical(df: DataFrame) -> DataFrame:
+        return (df.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                .dropDuplicates())
+
+    def smallest(df: DataFrame) -> DataFrame:
+        return df.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+
+    def shape(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    links = canonical(edges.select(F.col(left).alias("a"), F.col(right).alias("b"))).checkpoint()
+    before = shape(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = canonical(both.join(smallest(both), "a").filter("b > a").select(F.col("b").alias("a"),
+                                                                               F.col("m").alias("b"))).checkpoint()
+        down = larger.join(smallest(larger), "a")
+        links = canonical(down.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                          .unionByName(down.select("a", F.col("m").alias("b")))).checkpoint()
+        after = shape(links)
+        if after == before:
+            break
+        before = after
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).dropDuplicates()))
+
+
+def connected_components(memberships: DataFrame, node: str = "user_id", key: str = "key") -> DataFrame:
     """``node, component``: nodes linked through shared keys, labelled by their smallest node.
 
     ``memberships`` lists (node, key) pairs; two nodes are linked when they
-    share a key, directly or through a chain.  Rather than joining every pair
-    of nodes that share a key (quadratic in a popular key), labels flow through
-    the keys: each key takes the smallest label of its nodes, each node the
-    smallest label of its keys, and each node then jumps to its label's label.
-    Rounds repeat until no label changes.
+    share a key, directly or through a chain. Each node is linked to the
+    smallest node of each of its keys, which connects the same nodes as all
+    pairs of a key would with one edge a membership.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
-    m = memberships.select(F.col(node).alias("_node"), F.col(key).alias("_key")).dropDuplicates().checkpoint()
-    labels = m.select("_node").distinct().withColumn("_label", F.col("_node")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = m.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_kmin"))
-        via_keys = m.join(key_min, "_key").groupBy("_node").agg(F.min("_kmin").alias("_new"))
-        stepped = labels.join(via_keys, "_node", "left").select(
-            "_node", F.least("_label", F.coalesce("_new", "_label")).alias("_label"))
-        jumped = (stepped.join(stepped.select(F.col("_node").alias("_label"), F.col("_label").alias("_ll")),
-                               "_label", "left")
-                  .select("_node", F.least("_label", F.coalesce("_ll", "_label")).alias("_label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.select("_node", F.col("_label").alias("_old")), "_node")
-                   .filter(F.col("_label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+    m = memberships.select(F.col(node).alias("_node"), F.col(key).alias("_key")).dropDuplicates()
+    hubs = m.groupBy("_key").agg(F.min("_node").alias("_hub"))
+    found = linked_components(m.join(hubs, "_key"), "_node", "_hub").withColumnRenamed("node", "_node")
+    return (m.select("_node").distinct().join(found, "_node", "left")
+            .select(F.col("_node").alias(node), F.coalesce("component", "_node").alias("component")))
