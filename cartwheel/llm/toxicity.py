@@ -2,9 +2,9 @@
 
 Terms that labelled toxic documents use are dealt into lexicons. Each lexicon
 and a few writing patterns vote on every document. A generative label model
-learns from the votes alone how often each voter fires on toxic and on clean
-documents and which voters repeat each other; its posterior labels train a
-linear classifier.
+learns from the votes on all documents, labelled or not, how often each voter
+fires on toxic and on clean ones and which voters repeat each other; its
+posterior labels train a linear classifier.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.corpus import letters_only, read_table, stage, texts_of
+from cartwheel.llm.jaccard_join import shingle_hashes
 
 LEXICONS = 12
 
@@ -28,6 +29,9 @@ PATTERNS = (re.compile(rb"!{2,}|\?{2,}"), re.compile(rb"\b[A-Z]{4,}\b"), re.comp
 
 PREFIXES = (4, 5, 6)
 
+# Correlation on clean documents from which two voters count as related.
+RELATED = 0.1
+
 
 def terms_of(text: bytes) -> set[str]:
     """Distinct lower-case words and the stems (leading characters) of longer ones."""
@@ -35,20 +39,40 @@ def terms_of(text: bytes) -> set[str]:
     return words.union(*({w[:k] for w in words if len(w) > k} for k in PREFIXES))
 
 
+def _sketch(text: bytes) -> int:
+    hashes = shingle_hashes(text, 3)
+    return int(hashes[0] >> 1) if len(hashes) else 0
+
+
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's terms, and its smallest shingle, which most near copies share."""
     for b in batches:
-        yield pa.RecordBatch.from_arrays([b.column("toxic"), pa.array([list(terms_of(t)) for t in texts_of(b)],
-                                                                      pa.list_(pa.string()))], names=["toxic", "terms"])
+        texts = texts_of(b)
+        yield pa.RecordBatch.from_arrays(
+            [b.column("toxic"), pa.array([_sketch(t) for t in texts], pa.int64()),
+             pa.array([list(terms_of(t)) for t in texts], pa.list_(pa.string()))], names=["toxic", "sketch", "terms"])
 
 
 def toxic_terms(labelled: DataFrame, minimum: int, precision: float, most: int) -> list[str]:
-    """Terms that occur in at least ``minimum`` toxic texts, which are ``precision`` of all texts with them."""
-    found = (labelled.select("toxic", "text").mapInArrow(_sample_terms, "toxic int, terms array<string>")
+    """Terms of at least ``minimum`` toxic texts that make up ``precision`` of the texts with the term and one more.
+
+    Near copies of a text count once, or the words of one much-copied text would
+    seem toxic. A stem gives way to a longer term that explains nearly all of it.
+    """
+    found = (labelled.select("toxic", "text")
+             .mapInArrow(_sample_terms, "toxic int, sketch bigint, terms array<string>")
+             .dropDuplicates(["toxic", "sketch"])
              .select("toxic", F.explode("terms").alias("term"))
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-             .filter((F.col("toxic") >= minimum) & (F.col("toxic") >= precision * F.col("n")))
+             .filter((F.col("toxic") >= minimum) & (F.col("toxic") >= precision * (F.col("n") + 1)))
              .orderBy(F.desc("toxic"), "term").limit(most))
-    return [r.term for r in found.collect()]
+    counts = {r.term: r.toxic for r in found.collect()}
+    longer: dict[str, int] = {}
+    for term, n in counts.items():
+        for k in PREFIXES:
+            if len(term) > k:
+                longer[term[:k]] = max(n, longer.get(term[:k], 0))
+    return [t for t, n in counts.items() if longer.get(t, 0) < 0.9 * n]
 
 
 @dataclass
@@ -91,43 +115,49 @@ class LabelModel:
     weight: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 50) -> LabelModel:
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, prior: float,
+            rounds: int = 100) -> LabelModel:
         """Expectation maximisation over the distinct vote patterns and how often each occurs.
 
-        After each round the correlation that remains between two voters within
-        a label lowers the weight of both, so voters that repeat each other do
-        not count twice.
+        ``known`` is the label of a pattern's documents, or NaN where they have
+        none; a few labelled documents settle voters that rarely fire together,
+        such as those of different languages. Once the rates have settled with
+        independent voters, the correlation left between voters on clean
+        documents lowers their weights, so voters that err together do not count
+        twice; a second run settles the rates under these weights.
         """
         n = patterns.shape[1]
-        fires = np.tile([0.01, 0.3], (n, 1))
-        fires[LEXICONS:] = 0.05
-        model = cls(prior, fires, np.ones(n))
-        for _ in range(rounds):
-            toxic = model.posterior(patterns)
-            rest = np.zeros((n, n))
-            for label, p in enumerate((1 - toxic, toxic)):
-                mass = counts * p
-                model.fires[:, label] = (mass @ patterns + (0.01, 0.3)[label]) / (mass.sum() + 1)
-                centred = patterns - model.fires[:, label]
-                rest += (centred * mass[:, None]).T @ centred
+        start = np.tile([0.01, 0.3], (n, 1))
+        start[LEXICONS:] = 0.05
+        model = cls(prior, start.copy(), np.ones(n))
+        for _ in range(2):
+            for _ in range(rounds):
+                toxic = np.where(np.isnan(known), model.posterior(patterns), known)
+                for label, p in enumerate((1 - toxic, toxic)):
+                    mass = counts * p
+                    model.fires[:, label] = (mass @ patterns + start[:, label]) / (mass.sum() + 1)
+            centred = patterns - model.fires[:, 0]
+            rest = (centred * (counts * (1 - toxic))[:, None]).T @ centred
             spread = np.sqrt(np.maximum(np.diag(rest), 1e-9))
-            related = np.clip(rest / np.outer(spread, spread), 0, 1)
-            model.weight = 1 / related.sum(axis=0)
+            related = rest / np.outer(spread, spread)
+            np.fill_diagonal(related, 1)
+            model.weight = 1 / np.where(related > RELATED, related, 0).sum(axis=0)
         return model
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
-        """P(toxic | votes)."""
+        """P(toxic | votes). A voter that does not fire abstains: most lexicons hold no term of a text's language."""
         f = np.clip(self.fires, 1e-4, 1 - 1e-4)
-        on, off = np.log(f[:, 1] / f[:, 0]), np.log((1 - f[:, 1]) / (1 - f[:, 0]))
-        logit = np.log(self.prior / (1 - self.prior)) + (patterns * on + (1 - patterns) * off) @ self.weight
+        logit = np.log(self.prior / (1 - self.prior)) + patterns @ (np.log(f[:, 1] / f[:, 0]) * self.weight)
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
 def _bits(votes: np.ndarray) -> np.ndarray:
-    return ((votes[:, None] >> np.arange(LEXICONS + len(PATTERNS))) & 1).astype(float)
+    """A column for each voter, and one for documents in which no lexicon finds a term."""
+    fired = (votes[:, None] >> np.arange(LEXICONS + len(PATTERNS))) & 1
+    return np.column_stack([fired, ~fired[:, :LEXICONS].any(axis=1)]).astype(float)
 
 
-def fit_linear(rows: list[np.ndarray], target: np.ndarray, size: int, steps: int = 500, ridge: float = 1e-4
+def fit_linear(rows: list[np.ndarray], target: np.ndarray, size: int, steps: int = 500, ridge: float = 1e-5
                ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on sets of active features with soft labels.
 
@@ -174,7 +204,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
     prior = known.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     # ``sample`` bounds the rows that are broadcast here.
-    voters = Voters.deal(toxic_terms(docs.join(F.broadcast(known), "doc_id"), minimum=5, precision=0.6, most=terms))
+    voters = Voters.deal(toxic_terms(docs.join(F.broadcast(known), "doc_id"), minimum=5, precision=0.8, most=terms))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -184,9 +214,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
                                              names=["doc_id", "votes", "found"])
 
     voted = stage(docs.mapInArrow(vote, "doc_id bigint, votes bigint, found array<int>"), "toxicity-votes")
-    # At most 2 ** (number of voters) patterns, however many documents.
-    patterns = voted.groupBy("votes").agg(F.count("*").alias("n")).toPandas()
+    # At most 2 ** (number of voters) patterns a label, however many documents.
+    patterns = (voted.join(F.broadcast(known), "doc_id", "left").groupBy("votes", "toxic")
+                .agg(F.count("*").alias("n")).toPandas())
     model = LabelModel.fit(_bits(patterns["votes"].to_numpy(np.int64)), patterns["n"].to_numpy(float),
+                           patterns["toxic"].to_numpy(float),
                            float(np.clip(prior, 0.001, 0.5)))
 
     fit_rows = (voted.filter(allowed).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
