@@ -59,38 +59,55 @@ def size_bands(percent: int, largest: int) -> list[tuple[int, int]]:
     return bands
 
 
+def _unrelated(size: int, segments: int, spare: int, deleted: int) -> float:
+    """Expected share of unrelated sets under one signature of a subset.
+
+    Subset sizes are binomial: ``size`` shingles fall into ``segments``. The
+    ``spare`` smallest subsets are not indexed, and ``deleted`` shingles are
+    missing from the subset that must agree.
+    """
+    if segments == 1:
+        return (size + 1) ** deleted * SHARED_SHINGLE ** (size - deleted)
+    odds = 1 / (segments - 1)
+    share, p, left = 0.0, (1 - 1 / segments) ** size, spare / segments
+    for k in range(size + 1):
+        kept = max(0.0, p - left)
+        left = max(0.0, left - p)
+        share += kept * (k + 1) ** deleted * SHARED_SHINGLE ** max(0, k - deleted)
+        p *= (size - k) / (k + 1) * odds
+    return share / (1 - spare / segments)
+
+
 def allocate(band: tuple[int, int], percent: int, documents: int) -> tuple[int, int, int]:
     """Segments for a band: (exact, one-deletion, spare).
 
     Sets of the band that link differ in at most ``h`` shingles. An exact
     segment covers one difference, a one-deletion segment two; together they
-    cover ``h`` differences and one more, so one of them must match. The cost
-    of a segment is its signatures plus the unrelated documents expected under
-    them; long subsets are best matched exactly, short ones of large corpora
-    with one deletion. ``spare`` further exact segments make up for empty
-    subsets, which are not indexed.
+    cover ``h`` differences and one more, so one of them must match. ``spare``
+    further exact segments allow each set to leave out its smallest subsets,
+    which say the least. Of all these layouts the cheapest is taken: its
+    signatures plus the unrelated documents expected under them.
     """
     low, high = band
     h = 2 * high * (100 - percent) // (100 + percent)
     if h == 0:
         return 0, 0, 0
-    size = (low + high) / 2
-    per_unit = size / (h + 1)
-    exact = 1 + documents * SHARED_SHINGLE ** per_unit
-    deleted = (2 * per_unit + 1) / 2 * (1 + documents * SHARED_SHINGLE ** (2 * per_unit - 1))
-    if deleted < exact:
-        return 0, (h + 2) // 2, 0
-    empty = (h + 1) * math.exp(-per_unit)
-    spare = 1 + int(empty + 2 * math.sqrt(empty))
-    return h + 1 + spare, 0, spare
+    size, peers = (low + high) // 2, documents / 20
+    pairs = (h + 2) // 2
+    layouts = [(size + pairs + peers * pairs * _unrelated(size, pairs, 0, 1), 0, pairs, 0)]
+    for spare in sorted({round((h + 1) * share) for share in (0, 0.05, 0.1, 0.2, 0.3, 0.5)}):
+        units = h + 1 + spare
+        layouts.append(((h + 1) * (1 + peers * _unrelated(size, units, spare, 0)), units, 0, spare))
+    return min(layouts)[1:]
 
 
 def subset_signatures(shingles: np.ndarray, scheme: int, exact: int, deleted: int, spare: int) -> np.ndarray:
     """Hashed index keys of one set under one band's segments.
 
-    Two sets within the band's bound share a key: at least ``spare + 1`` exact
-    segments agree, so dropping up to ``spare`` empty ones leaves a common
-    subset. A set with more empty segments keeps them all.
+    Two sets within the band's bound share a key. At least ``spare + 1`` of
+    their exact segments agree, and each set leaves out its ``spare`` smallest
+    subsets: the largest subset they agree on is left out by neither, as that
+    would take all the others along.
     """
     units = exact + 2 * deleted
     if units == 0:
@@ -101,16 +118,12 @@ def subset_signatures(shingles: np.ndarray, scheme: int, exact: int, deleted: in
     value = mix64(shingles + np.uint64(0x632BE59BD9B4E019))
     low = np.bincount(segment, (value & np.uint64(0xFFFFFFFF)).astype(np.float64), total).astype(np.uint64)
     high = np.bincount(segment, (value >> np.uint64(32)).astype(np.float64), total).astype(np.uint64)
-    sums = low + (high << np.uint64(32))
-    salt = mix64(np.arange(total, dtype=np.uint64) + np.uint64((scheme + 1) << 40))
-    keys = mix64(sums + salt)
-    if exact:
-        filled = np.bincount(segment, minlength=total)[:exact] > 0
-        if exact - filled.sum() <= spare:
-            keys = np.concatenate([keys[:exact][filled], keys[exact:]])
+    salted = low + (high << np.uint64(32)) + mix64(np.arange(total, dtype=np.uint64) + np.uint64((scheme + 1) << 40))
+    keys = mix64(salted)
+    if spare:
+        keys = keys[np.lexsort((keys, np.bincount(segment, minlength=total)))[spare:]]
     if deleted:
-        inside = segment >= exact
-        keys = np.concatenate([keys, mix64((sums + salt)[segment[inside]] - value[inside])])
+        keys = np.concatenate([keys, mix64(salted[segment] - value)])
     return keys.view(np.int64)
 
 
