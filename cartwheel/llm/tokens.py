@@ -11,7 +11,8 @@ import tiktoken
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# Byte-level pairs learnt on many languages.
+DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:

@@ -23,7 +23,7 @@ from cartwheel.llm.corpus import mix64, read_table, stage, texts_of
 from cartwheel.session import new_work_dir
 
 _PACKED = pa.schema([("part", pa.int32()), ("seq", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                     ("n_tokens", pa.int32()), ("packed", pa.binary())])
+                     ("n_tokens", pa.int32()), ("ids", pa.binary())])
 
 FEISTEL_ROUNDS = 6
 
@@ -56,7 +56,6 @@ def _pack(ranks: bytes, length: int, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokens.encoding_of(ranks)
         end = encoding.n_vocab
-        codec = pa.Codec("zstd")
         part, seq = TaskContext.get().partitionId(), 0
         pieces: list[np.ndarray] = []
         owners: list[int] = []
@@ -66,7 +65,7 @@ def _pack(ranks: bytes, length: int, dtype: str):
             ids = np.concatenate(pieces)
             padded = np.full(length, end, dtype=dtype)
             padded[:len(ids)] = ids
-            return part, seq, list(owners), len(ids), codec.compress(padded.tobytes(), asbytes=True)
+            return part, seq, list(owners), len(ids), padded.tobytes()
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PACKED)],
@@ -97,15 +96,23 @@ def _pack(ranks: bytes, length: int, dtype: str):
     return run
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    codec = pa.Codec("zstd")
-    for b in batches:
-        raw = [codec.decompress(p, decompressed_size=size, asbytes=True) for p in b.column("packed").to_pylist()]
-        yield pa.RecordBatch.from_arrays([b.column("shard"), b.column("slot"), pa.array(raw, pa.binary())],
-                                         names=["shard", "slot", "record"])
+def _recoded(column: str, change):
+    """Replace one binary column by ``change`` of each value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays(
+                [b.column("shard"), b.column("slot"), pa.array([change(v) for v in b.column(column).to_pylist()],
+                                                               pa.binary())], names=["shard", "slot", column])
+
+    return run
+
+
+def _squeezed(ids: bytes) -> bytes:
+    return pa.Codec("zstd", 3).compress(ids, asbytes=True)
 
 
-def write_training_order(documents: DataFrame, path: str, vocabulary: str, length: int = 1024,
+def write_training_order(documents: DataFrame, path: str, vocabulary: str, length: int = 4096,
                          shard_sequences: int = 8192, key: int = 1) -> DataFrame:
     """Write ``documents`` as shards of token sequences in a seeded order; return the manifest.
 
@@ -128,7 +135,7 @@ def write_training_order(documents: DataFrame, path: str, vocabulary: str, lengt
     dtype, width = ("<u4", 4) if wide else ("<u2", 2)
     packed = stage(documents.select("doc_id", "text").mapInArrow(
         _pack(ranks, length, dtype),
-        "part int, seq bigint, doc_ids array<bigint>, n_tokens int, packed binary"), "packed-sequences")
+        "part int, seq bigint, doc_ids array<bigint>, n_tokens int, ids binary"), "packed-sequences")
 
     # One row per task that packed sequences: small whatever the corpus holds.
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
@@ -143,18 +150,20 @@ def write_training_order(documents: DataFrame, path: str, vocabulary: str, lengt
               .withColumn("slot", slot_of(F.col("first") + F.col("seq")))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     shards = -(-total // shard_sequences)
-    (placed.select("shard", "slot", "packed")
+    row = "shard int, slot bigint, ids binary"
+    # Sequences cross the network compressed, each on its own.
+    (placed.select("shard", "slot", "ids").mapInArrow(_recoded("ids", _squeezed), row)
      .repartitionByRange(max(1, shards), "shard")
-     .mapInArrow(lambda batches: _unpack(batches, length * width), "shard int, slot bigint, record binary")
+     .mapInArrow(_recoded("ids", lambda v: pa.decompress(v, length * width, "zstd", asbytes=True)), row)
      .sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("record").cast("string").alias("value"))
+     .select("shard", F.col("ids").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\0" * width).option("compression", "none").text(path))
     return placed.select("slot", "shard",
                          (F.col("slot") % shard_sequences * ((length + 1) * width)).alias("byte_offset"),
                          "n_tokens", "doc_ids")
 
 
-def read_sequences(spark: SparkSession, path: str, first: int, count: int, length: int = 1024,
+def read_sequences(spark: SparkSession, path: str, first: int, count: int, length: int = 4096,
                    shard_sequences: int = 8192, width: int = 2) -> DataFrame:
     """``slot, ids`` of ``count`` sequences from slot ``first`` on, opening only the shards that hold them."""
     stride = (length + 1) * width
