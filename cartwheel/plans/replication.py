@@ -25,10 +25,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators.checks import INT_COLUMNS, foreign_key_violations
 from cartwheel.operators.clean import conform, null_zero_timestamps
@@ -96,12 +98,20 @@ def replica_violations(rows: DataFrame, spec: TableSpec) -> int:
 
 
 def _narrowed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows in the replica's column types; a value that does not fit becomes NULL.
+    """Rows in the replica's column types.
 
-    Every column that narrows (user_id, product_id) is a key or NOT NULL in the
-    replica, so a value lost here shows up as a rule violation in the check.
+    In key and NOT NULL columns a value that does not fit becomes NULL, which
+    the rule check then counts. In every other column NULL is allowed and would
+    hide the loss, so there such a value fails the load.
     """
-    return rows.select([F.col(c.name).try_cast(c.dtype).alias(c.name) for c in spec.columns])
+    def narrowed(c) -> Column:
+        value = F.col(c.name).try_cast(c.dtype)
+        if c.name in spec.key or c.not_null:
+            return value
+        lost = F.concat(F.lit(f"{spec.name}.{c.name} does not fit its type: "), F.col(c.name).cast("string"))
+        return F.when(F.col(c.name).isNotNull() & value.isNull(), F.raise_error(lost)).otherwise(value)
+
+    return rows.select([narrowed(c).alias(c.name) for c in spec.columns])
 
 
 def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, clean: bool = True,
@@ -115,10 +125,11 @@ def replicate_table(source: DataFrame, store: SnapshotStore, spec: TableSpec, cl
     Foreign keys are checked only when ``parents`` maps the referenced table
     names to their rows; then an orphan also fails the load.
     """
-    rows = distinct_rows(source.toDF(*spec.names) if len(source.columns) == len(spec.columns) else source,
-                         spec.names)
+    rows = source.toDF(*spec.names) if len(source.columns) == len(spec.columns) else source
     if clean:
-        rows = null_zero_timestamps(rows)
+        # Only text that becomes a date or time; the same text elsewhere is a value like any other.
+        rows = null_zero_timestamps(rows, [c.name for c in spec.columns if isinstance(c.dtype, T.DatetimeType)])
+    rows = distinct_rows(rows, spec.names)
 
     def check(staged: DataFrame) -> int:
         violations = replica_violations(staged, spec)
@@ -190,6 +201,46 @@ def replicate_all_tables(spark: SparkSession, source_dir: str, store_root: str |
     return _results_frame(spark, replicate_all(spark, sources, store, errors=errors))
 
 
+def replica_orphans(sources: dict[str, DataFrame | None], store: SnapshotStore,
+                    specs: dict[str, TableSpec] = REPLICA) -> DataFrame:
+    """Stored replica rows whose foreign key names no stored parent.
+
+    ``table_name, column_name, row_key, value, parent_in_source``: one row for
+    each row and foreign key. ``parent_in_source`` tells whether the source has
+    that parent, so a parent table that failed to load can be told from data
+    that never had one.
+    """
+    def stored(name: str) -> DataFrame:
+        spec = specs[name]
+        return store.read(name, spec.schema) if store.exists(name) else store.spark.createDataFrame([], spec.schema)
+
+    found = []
+    for child, spec in specs.items():
+        for column, parent, parent_key in spec.foreign_keys:
+            if child not in ("orders", "order_details"):
+                continue
+            orphans = foreign_key_violations(stored(child), column, stored(parent), parent_key, spec.key[0])
+            source = sources.get(parent)
+            if source is None:
+                orphans = orphans.withColumn("parent_in_source", F.lit(False))
+            else:
+                known = source.select(F.col(parent_key).alias("_known")).dropDuplicates()
+                orphans = (orphans.join(known, F.col("value") == F.col("_known"), "left")
+                           .withColumn("parent_in_source", F.col("_known").isNotNull()))
+            found.append(orphans.select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+                                        F.col("row_key").cast("bigint"), F.col("value").cast("bigint"),
+                                        "parent_in_source"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def replica_orphans_after_refresh(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rows that a refresh, which does not check foreign keys, leaves in the replica without their parent."""
+    store = SnapshotStore(spark, store_root or new_work_dir(spark, "replica"))
+    sources, errors = _read_sources_safely(spark, source_dir)
+    replicate_all(spark, sources, store, errors=errors)
+    return replica_orphans(sources, store)
+
+
 def replicate_orders_snapshot(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Replace the orders replica with the source snapshot; return the replica as stored."""
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "replica"))
@@ -341,8 +392,8 @@ def merge_orders(source: DataFrame, store: SnapshotStore, name: str = "orders")
     New orders are inserted, changed orders take the source values and orders
     missing from the source are deleted; unchanged rows keep the replica's
     values.  The merged table is published in one commit, and nothing is
-    written when there is no difference.  A user_id that does not fit INT fails
-    the merge before anything is published.  Returns the change counts.
+    written when there is no difference.  A user_id that does not fit INT, or a
+    NULL or repeated order_id, fails the merge before anything is published.  Returns the change counts.
     """
     spec = REPLICA["orders"]
     replica = store.read(name, spec.schema)
@@ -363,7 +414,9 @@ def merge_orders(source: DataFrame, store: SnapshotStore, name: str = "orders")
                 "order_id",
                 *[F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"r_{c}")).alias(c)
                   for c in ORDER_VALUE_COLUMNS])
-            store.replace(name, conform(merged, spec, by="name"))
+            store.replace(name, conform(merged, spec, by="name"), lambda staged: replica_violations(staged, spec))
+    except TableCheckError as err:
+        raise ReplicationError(name, err.violations) from None
     finally:
         cmp.unpersist()
     return counts

@@ -112,3 +112,53 @@ def test_foreign_key_check_is_opt_in(spark, scratch):
     assert rep.replicate_table(orders, store, REPLICA["orders"]).status == "ok"
     with pytest.raises(rep.ReplicationError):
         rep.replicate_table(orders, store, REPLICA["orders"], parents={"users": users})
+
+
+def _text_orders(spark, *rows):
+    # made-up orders as all-text extracts hold them
+    return spark.createDataFrame(list(rows), "order_id long, user_id long, order_date string, total_amount string, "
+                                             "status string, delivery_date string")
+
+
+def test_values_that_do_not_convert_fail_the_table(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    zero = "0000-00-00 00:00:00"
+    good = _text_orders(spark, (1, 7, zero, "1.00", zero, "2025-01-02"))
+    rep.replicate_table(good, store, REPLICA["orders"])
+    stored = store.read("orders").first()
+    assert stored.order_date is None and stored.status == zero
+    for bad in ((2, 7, "2025-13-45 00:00:00", "1.00", None, None), (2, 7, None, "999999999999.00", None, None)):
+        with pytest.raises(Exception, match="does not fit its type"):
+            rep.replicate_table(_text_orders(spark, bad), store, REPLICA["orders"])
+    assert store.read("orders").first() == stored
+
+
+@pytest.mark.parametrize("key", [1, None])
+def test_merge_refuses_repeated_and_null_keys(spark, scratch, key):
+    store = SnapshotStore(spark, scratch)
+    schema = REPLICA["orders"].schema
+    before = spark.createDataFrame([(1, 7, None, D("1.00"), "Pending", None)], schema)
+    store.replace("orders", before)
+    changed = spark.createDataFrame([(1, 7, None, D("2.00"), "Pending", None), (key, 7, None, D("3.00"), "Pending", None)],
+                                    schema)
+    with pytest.raises(rep.ReplicationError):
+        rep.merge_orders(changed, store)
+    assert store.read("orders").collect() == before.collect()
+
+
+def test_orphans_under_every_foreign_key(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+
+    def table(name, *rows):
+        return spark.createDataFrame([r + (None,) * (len(REPLICA[name].columns) - len(r)) for r in rows],
+                                     REPLICA[name].schema)
+
+    users, orders = table("users", (1,), (2,)), table("orders", (10, 1), (11, 2), (12, 3))
+    store.replace("users", table("users", (1,)))
+    store.replace("orders", orders)
+    store.replace("order_details", table("order_details", (100, 10, 5), (101, 99, 6)))
+    got = {tuple(r) for r in rep.replica_orphans(
+        {"users": users, "orders": orders, "products": table("products", (5,))}, store).collect()}
+    assert got == {("orders", "user_id", 11, 2, True), ("orders", "user_id", 12, 3, False),
+                   ("order_details", "order_id", 101, 99, False), ("order_details", "product_id", 100, 5, True),
+                   ("order_details", "product_id", 101, 6, False)}
