@@ -22,6 +22,7 @@ from cartwheel.operators.itemsets import baskets, frequent_itemsets, top_pairs
 from cartwheel.operators.keys import equal_groups
 from cartwheel.operators.sequence import prior_max
 from cartwheel.plans.marts import counted_lines, distinct_lines, with_category
+from cartwheel.session import new_work_dir
 from cartwheel.sources.tables import read_source, read_sources
 
 
@@ -107,7 +108,11 @@ def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     per_order = (counted_lines(t["order_details"], t["orders"], t["products"], t["product_categories"])
                  .groupBy("category_id", "order_id")
                  .agg(F.sum("total_price").alias("_sales"), F.sum("quantity").alias("_units")))
-    credited = per_order.join(ancestor_pairs(t["product_categories"]), "category_id")
+    # Stored, so that the size of the files decides how the (few) pairs are joined.
+    ancestors = ancestor_pairs(t["product_categories"])
+    path = new_work_dir(spark, "ancestors")
+    ancestors.coalesce(1).write.parquet(path)
+    credited = per_order.join(spark.read.schema(ancestors.schema).parquet(path), "category_id")
     per_ancestor_order = (credited.groupBy("ancestor_id", "order_id")
                           .agg(F.sum("_sales").alias("_sales"), F.sum("_units").alias("_units")))
     return (per_ancestor_order.groupBy("ancestor_id")

@@ -93,14 +93,12 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
 
     Scan splits hold about ``target_partition_bytes``.  Shuffles start with
     one partition per ``target_partition_bytes`` of input, but at least one
-    per core and at most eight per core: every map task writes a block for
-    every reduce partition, so the block count grows with the product of the
-    two and an uncapped count would swamp the shuffle service.  Adaptive
-    execution then coalesces small partitions and splits skewed join
+    per core, so a partition fits in memory whatever the input size.
+    Adaptive execution then coalesces small partitions and splits skewed join
     partitions.
     """
     cores = executor_cores * executors
-    partitions = min(8 * cores, max(cores, -(-input_bytes // target_partition_bytes)))
+    partitions = max(cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

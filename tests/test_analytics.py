@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
@@ -51,6 +52,14 @@ def test_long_chain_components(spark):
     assert all(got[i] == 0 for i in range(200)) and got[500] == 500
 
 
+@pytest.mark.parametrize("chain", [[0, *range(400, 0, -1)], random.Random(3).sample(range(300), 300)])
+def test_components_of_chains_in_any_order(spark, chain):
+    # made-up links: each user shares a key with the next one in the chain
+    rows = [(u, f"k{i + d}") for i, u in enumerate(chain) for d in (0, 1)]
+    found = connected_components(spark.createDataFrame(rows, "user_id long, key string")).collect()
+    assert len(found) == len(chain) and {r.component for r in found} == {0}
+
+
 def test_top_pairs_exact_against_brute_force(spark):
     import random
     rnd = random.Random(7)

@@ -69,7 +69,7 @@ def test_zero_timestamp_rule_is_exact_and_idempotent(spark, values):
 def test_cluster_settings_scale_with_input_and_cores():
     from cartwheel.session import cluster_conf
     big = cluster_conf(100 * 2**40, executor_cores=8, executors=1000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 8 * 8000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     small = cluster_conf(10 * 2**30, executor_cores=8, executors=10)
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert small["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
