@@ -166,11 +166,13 @@ def _profile(words: int, percent: int, documents: int):
     return run
 
 
-def linked_within(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray, percent: int) -> Iterator[tuple]:
+def linked_within(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray | None, percent: int, hub: int | None = None,
+                  hubs: list[set[int]] | None = None) -> Iterator[tuple]:
     """(index, linked weight, smallest index reachable) of every set with a link.
 
-    ``sides`` tells which of two blocks a set belongs to; with two blocks only
-    pairs across them are compared, with one all pairs.
+    ``sides`` tells which of two blocks a set belongs to, and only pairs across
+    them are compared; without it all pairs are. Sets that meet around
+    several hubs are linked around the smallest of them alone.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -179,7 +181,6 @@ def linked_within(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray
     starts = np.concatenate([[0], np.cumsum(df)])
     postings = owner[np.argsort(ids, kind="stable")]
     first = np.concatenate([[0], np.cumsum(sizes)])
-    two = len(np.unique(sides)) > 1
     links: list[np.ndarray] = []
     for i in range(n):
         mine = ids[first[i]:first[i + 1]]
@@ -189,9 +190,12 @@ def linked_within(sets: list[np.ndarray], weights: np.ndarray, sides: np.ndarray
         common = np.bincount(postings[at], minlength=n)
         linked = 100 * common >= percent * (sizes + sizes[i] - common)
         linked[i] = False
-        if two:
+        if sides is not None:
             linked &= sides != sides[i]
-        links.append(np.flatnonzero(linked))
+        near = np.flatnonzero(linked)
+        if hubs:
+            near = near[[min(hubs[i] & hubs[j]) == hub for j in near]]
+        links.append(near)
     root = np.full(n, -1)
     for i in range(n):
         if root[i] < 0:
@@ -210,11 +214,14 @@ def _verify(words: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
         rows = dict(zip(group.column("rep").to_pylist(),
                         zip(group.column("copies").to_pylist(), group.column("side").to_pylist(),
-                            group.column("text").cast(pa.binary()).to_pylist())))
+                            group.column("text").cast(pa.binary()).to_pylist(), group.column("hubs").to_pylist())))
         reps = sorted(rows)
+        across = group.column("b1")[0] != group.column("b2")[0]
+        shared = [set(rows[r][3] or ()) for r in reps]
         found = list(linked_within([shingle_hashes(rows[r][2] or b"", words) for r in reps],
-                                   np.array([rows[r][0] for r in reps]), np.array([rows[r][1] for r in reps]),
-                                   percent))
+                                   np.array([rows[r][0] for r in reps]),
+                                   np.array([rows[r][1] for r in reps]) if across else None,
+                                   percent, group.column("grp")[0].as_py(), shared if all(shared) else None))
         return pa.table({"rep": pa.array([reps[i] for i, _, _ in found], pa.int64()),
                          "links": pa.array([w for _, w, _ in found], pa.int64()),
                          "peer": pa.array([reps[r] for _, _, r in found], pa.int64())})
@@ -243,23 +250,35 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     indexed = profiles.select("node", F.explode("signatures").alias("signature"))
     candidates = (indexed.withColumn("hub", F.min("node").over(Window.partitionBy("signature")))
                   .filter("node <> hub").select("node", "hub"))
+    candidates = candidates.dropDuplicates().checkpoint()
     groups = linked_components(candidates, "node", "hub").withColumnRenamed("component", "grp")
 
     # One representative for each distinct set; copies only count.
     entries = profiles.select("doc_id", "n_shingles", "node", "check").dropDuplicates(["doc_id"])
     classes = (entries.filter("n_shingles > 0").groupBy("node", "check")
                .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
-    members = classes.join(groups, "node").select("rep", "copies", "n", "grp").checkpoint()
-
-    # Groups beyond one block are compared block by block.
-    blocks = (members.groupBy("grp").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")))
-    split = (members.join(blocks, "grp")
+    members = classes.join(groups, "node").select("node", "rep", "copies", "n", "grp").checkpoint()
+
+    # A group that fits one block is compared as a whole. In a larger one, often
+    # chained by chance, only sets that share a hub can link: they meet around it.
+    large = members.groupBy("grp").agg(F.sum("n").alias("total")).filter(F.col("total") > BLOCK_SHINGLES).select("grp")
+    around = (candidates.unionByName(candidates.select(F.col("hub").alias("node"), "hub")).groupBy("node")
+              .agg(F.collect_set("hub").alias("hubs")))
+    whole = (members.join(large, "grp", "left_anti").withColumn("hubs", F.lit(None).cast("array<bigint>")))
+    parts = (members.join(large, "grp", "left_semi").join(around, "node").withColumn("grp", F.explode("hubs")))
+    units = (whole.select("rep", "copies", "n", "grp", "hubs").unionByName(parts.select("rep", "copies", "n", "grp", "hubs"))
+             .withColumn("by_hub", F.col("hubs").isNotNull()))
+
+    # What exceeds a block even so is compared block by block.
+    blocks = units.groupBy("grp", "by_hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"),
+                                                F.count("*").alias("sets")).filter("sets > 1").drop("sets")
+    split = (units.join(blocks, ["grp", "by_hub"])
              .withColumn("side", F.pmod(F.xxhash64("rep"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .select("rep", "copies", "side", "grp", F.least("side", "other").alias("b1"),
+             .select("rep", "copies", "side", "grp", "by_hub", "hubs", F.least("side", "other").alias("b1"),
                      F.greatest("side", "other").alias("b2")))
     verified = (docs.join(split, docs.doc_id == split.rep).drop("doc_id")
-                .groupBy("grp", "b1", "b2").applyInArrow(_verify(words, percent),
+                .groupBy("grp", "by_hub", "b1", "b2").applyInArrow(_verify(words, percent),
                                                          "rep bigint, links bigint, peer bigint").checkpoint())
     components = linked_components(verified, "rep", "peer").withColumnRenamed("node", "rep")
     links = verified.groupBy("rep").agg(F.sum("links").alias("links"))
