@@ -65,8 +65,9 @@ def test_permutation_is_one_to_one(total):
     assert total < 1000 or (slots != training_order.permute(np.arange(total), total, key=10)).any()
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
-def test_jaccard_join_equals_all_pairs(spark, words, percent):
+@pytest.mark.parametrize("words, percent, block", [(4, 85, 10**6), (5, 80, 10**6), (5, 80, 300)])
+def test_jaccard_join_equals_all_pairs(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     texts = list(ODD)
     for seed in range(25):
         base = prose(random.Random(seed).choice([5, 8, 14, 40, 200]), seed).split()
