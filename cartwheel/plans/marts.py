@@ -166,12 +166,8 @@ def materialize_mart(df: DataFrame, store: SnapshotStore, spec: TableSpec,
         return store.replace(spec.name, typed, check).rows
     if mode == "append":
         store.create(spec.name, spec.schema)
-        if key:
-            clashes = _key_check(store.read(spec.name, spec.schema), key)(typed)
-            if clashes:
-                raise TableCheckError(spec.name, clashes, f"{spec.name}: {clashes} keys already stored "
-                                      "or repeated; nothing appended")
-        return store.append(spec.name, typed).rows
+        check = _key_check(store.read(spec.name, spec.schema), key) if key else None
+        return store.append(spec.name, typed, check).rows
     raise ValueError("mode must be 'replace' or 'append'")
 
 

@@ -22,6 +22,7 @@ full outer join of the source and replica on ``order_id``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -44,6 +45,8 @@ from cartwheel.sources.store import SnapshotStore, TableCheckError
 from cartwheel.sources.tables import (EXTRACT_COLUMNS, read_orders_extract, read_replica_orders, read_source,
                                       read_sources)
 
+_LOG = logging.getLogger(__name__)
+
 ORDER_COLUMNS = ("order_id", "user_id", "order_date", "total_amount", "status", "delivery_date")
 ORDER_VALUE_COLUMNS = ORDER_COLUMNS[1:]
 
@@ -152,8 +155,10 @@ def _refresh_one(source: DataFrame | None, store: SnapshotStore, spec: TableSpec
     try:
         return replicate_table(source, store, spec)
     except ReplicationError as err:
+        _LOG.error("%s", err)
         return TableResult(spec.name, "failed", None, err.violations, str(err))
     except Exception as err:  # a failed read or write is reported, never hidden
+        _LOG.exception("refresh of %s failed", spec.name)
         return TableResult(spec.name, "failed", None, 0, f"{type(err).__name__}: {err}")
 
 
@@ -304,6 +309,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, store_root: str | None =
         try:
             return spec.name, "ok", marts.materialize_mart(build(), store, spec)
         except Exception:
+            _LOG.exception("build of %s failed", spec.name)
             return spec.name, "failed", store.row_count(spec.name)
 
     # The two marts share no output, so they are built as concurrent Spark jobs.
@@ -344,6 +350,11 @@ def _any_change() -> Column:
     return out
 
 
+def changed_orders(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """Orders on one side only or with differing values, both sides' columns as ``s_<c>`` and ``r_<c>``."""
+    return _compared(source, replica).filter(~F.col("_in_s") | ~F.col("_in_r") | _any_change())
+
+
 def change_capture(source: DataFrame, replica: DataFrame) -> DataFrame:
     """``order_id, change_type, changed_columns`` for every order that differs."""
     cmp = _compared(source, replica)
@@ -444,14 +455,16 @@ def extract_source_differences(spark: SparkSession, source_dir: str) -> DataFram
 def export_order_lines_by_month(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the distinct lines, tagged with their order's month, partitioned by month.
 
-    The folder is replaced as a whole in one commit; the result is what reading
-    it back gives.  Lines of unknown or undated orders get a NULL month.
+    Rows are gathered by month before the write, in pieces of a size that Spark
+    chooses at run time, so a month has as many files as its bytes need. The
+    folder is replaced as a whole in one commit; the result is what reading it
+    back gives.  Lines of unknown or undated orders get a NULL month.
     """
     t = read_sources(spark, source_dir)
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "export"))
     months = t["orders"].select("order_id", F.date_format("order_date", "yyyy-MM").alias("order_month"))
-    tagged = distinct_rows(t["order_details"], LINE_COLUMNS).join(months, "order_id", "left") \
-        .select(*LINE_COLUMNS, "order_month")
+    tagged = (marts.distinct_lines(t["order_details"]).join(months, "order_id", "left")
+              .select(*LINE_COLUMNS, "order_month").hint("rebalance", F.col("order_month")))
     store.replace("order_lines_by_month", tagged, partition_by=("order_month",))
     return store.read("order_lines_by_month", tagged.schema)
 

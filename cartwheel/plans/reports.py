@@ -319,6 +319,30 @@ def uncategorized_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing.unionByName(unknown)
 
 
+def sales_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct line by which of its parents exist: the category mart's lines and what it leaves out.
+
+    Lines are summed per product before the products are joined, so a product
+    on a large part of all lines is one row by then.
+    """
+    t = read_sources(spark, source_dir)
+    found = F.lit(True)
+    orders = t["orders"].select("order_id", found.alias("order_found")).dropDuplicates(["order_id"])
+    categories = t["product_categories"].select("category_id", found.alias("_category")).dropDuplicates(["category_id"])
+    products = (t["products"].join(categories, "category_id", "left")
+                .groupBy("product_id").agg(F.max(F.coalesce("_category", F.lit(False))).alias("category_found"))
+                .withColumn("product_found", found))
+    per_product = (distinct_lines(t["order_details"]).join(orders, "order_id", "left")
+                   .groupBy("product_id", F.coalesce("order_found", F.lit(False)).alias("order_found"))
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                        F.sum("total_price").alias("sales")))
+    return (per_product.join(products, "product_id", "left")
+            .groupBy("order_found", F.coalesce("product_found", F.lit(False)).alias("product_found"),
+                     F.coalesce("category_found", F.lit(False)).alias("category_found"))
+            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                 F.sum("sales").cast("decimal(20,2)").alias("sales")))
+
+
 # --------------------------------------------------------------------------
 # Check SQL (DuckDB) for the tests: tables are views under their file names.
 # --------------------------------------------------------------------------
@@ -505,3 +529,16 @@ SELECT product_id, category_id, CASE WHEN category_id IS NULL THEN 'null' ELSE '
 FROM products
 WHERE category_id IS NULL OR category_id NOT IN (SELECT category_id FROM product_categories)
 """
+
+SALES_MART_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details),
+     p AS (SELECT product_id, bool_or(category_id IS NOT NULL AND category_id IN
+                    (SELECT category_id FROM product_categories WHERE category_id IS NOT NULL)) AS category_found
+           FROM products GROUP BY product_id)
+SELECT l.order_id IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL) AS order_found,
+       p.product_id IS NOT NULL AS product_found, COALESCE(p.category_found, false) AS category_found,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(l.quantity) AS BIGINT) AS units,
+       CAST(SUM(l.total_price) AS DECIMAL(20,2)) AS sales
+FROM l LEFT JOIN p ON l.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""

@@ -58,6 +58,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._published: dict[str, list[str]] = {}
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- layout -------------------------------------------------------------
@@ -129,15 +130,35 @@ class SnapshotStore:
         return self._write(name, df, "base", check, partition_by)
 
     def append(self, name: str, df: DataFrame,
-               check: Callable[[DataFrame], int] | None = None) -> WriteResult:
-        """Publish ``df`` as rows added to the table in one commit."""
-        if not self.exists(name):
-            return self._write(name, df, "base", check)
-        return self._write(name, df, "delta", check)
+               check: Callable[[DataFrame], int] | None = None, tag: str = "") -> WriteResult:
+        """Publish ``df`` as rows added to the table in one commit.
+
+        ``tag`` (letters and digits) becomes part of the segment's name, for
+        :meth:`has_tag`.
+        """
+        return self._write(name, df, "delta" if self.exists(name) else "base", check, tag=tag)
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether an append with this tag was published; reads folder names only."""
+        return any(f"-{tag}-" in segment for segment in self._committed(name))
+
+    def drop_superseded(self, name: str, keep: int = 1) -> int:
+        """Delete old snapshots that this object published, but for the newest ``keep`` of them.
+
+        For jobs that replace a table many times, such as a stream. The current
+        contents and everything other runs wrote stay. Returns how many went.
+        """
+        current = set(self.segments(name))
+        old = [s for s in self._published.get(name, []) if s not in current]
+        gone = old[:max(0, len(old) - keep)]
+        for segment in gone:
+            self._delete_own(segment)
+            self._published[name].remove(segment)
+        return len(gone)
 
     def _write(self, name: str, df: DataFrame, kind: str,
                check: Callable[[DataFrame], int] | None,
-               partition_by: tuple[str, ...] = ()) -> WriteResult:
+               partition_by: tuple[str, ...] = (), tag: str = "") -> WriteResult:
         staged = f"{self.table_path(name)}/{_STAGING}/{uuid.uuid4().hex}"
         try:
             writer = df.write.mode("errorifexists")
@@ -154,14 +175,15 @@ class SnapshotStore:
         except BaseException:
             self._delete_own(staged)
             raise
-        segment = f"{self.table_path(name)}/{_SEGMENT_PREFIX}{time.time_ns():020d}-{kind}"
+        segment = f"{self.table_path(name)}/{_SEGMENT_PREFIX}{time.time_ns():020d}-{tag + '-' if tag else ''}{kind}"
         if not self._fs.rename(self._Path(staged), self._Path(segment)):
             self._delete_own(staged)
             raise OSError(f"could not publish {staged} as {segment}")
+        self._published.setdefault(name, []).append(segment)
         return WriteResult(name, rows, segment)
 
     def _delete_own(self, staged: str) -> None:
-        """Remove a staging folder this store created in the current write."""
+        """Remove a folder that this object wrote."""
         path = self._Path(staged)
         if self._fs.exists(path):
             self._fs.delete(path, True)

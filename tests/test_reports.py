@@ -28,6 +28,7 @@ CASES = [
     (r.orders_without_lines, r.ORDERS_WITHOUT_LINES_SQL),
     (r.order_total_reconciliation, r.ORDER_TOTAL_RECONCILIATION_SQL),
     (r.line_total_mismatches, r.LINE_TOTAL_MISMATCHES_SQL),
+    (r.sales_mart_reconciliation, r.SALES_MART_RECONCILIATION_SQL),
     (r.uncategorized_products, r.UNCATEGORIZED_PRODUCTS_SQL),
 ]
 
