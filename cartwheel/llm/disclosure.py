@@ -3,7 +3,8 @@
 Email addresses, IP addresses, card and phone numbers are found by pattern. The
 words around them are then judged by how much they reveal: a term that the
 corpus hardly uses except beside one protected value discloses it even when the
-value itself is masked. Such terms are removed or generalised as well.
+value itself is masked. Such terms are removed or generalised as well, wherever in the
+corpus they stand.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
@@ -28,12 +29,18 @@ KINDS = [*PATTERNS, "term"]
 
 # Characters on each side of a protected value that count as its context.
 CONTEXT = 80
+
+# Words that make up more than one in so many (so there are fewer of them) are
+# left out before words are matched with disclosing terms.
+FREQUENT_WORDS = 20_000
+
+# Needs a character on both sides; a blank is put where a text or a value ends.
 _WORD = r"(?<=[^\p{L}])\p{L}{3,}+(?=[^\p{L}])"
 
 
-def _positions(text: Column, pattern: str) -> Column:
+def _positions(text: Column, pattern: Column) -> Column:
     """Every match with the gap before it and the one after it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
     return F.when(F.size(found) > 0, F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"),
                                                   F.slice(gaps, 2, F.size(found)).alias("next")))
@@ -54,61 +61,80 @@ def protected_values(documents: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end, value, left, right`` of all personal data found by pattern.
 
     Positions count characters from 0, ``end`` is exclusive; ``left`` and
-    ``right`` are the characters around the value.
+    ``right`` are the characters around the value and one more on the far side, a
+    blank where the text or another value ends.
     """
     text = F.coalesce("text", F.lit(""))
-    kinds = [F.struct(F.lit(k).alias("kind"), _positions(text, p).alias("found")) for k, p in PATTERNS.items()]
+    kinds = [F.struct(F.lit(k).alias("kind"), _positions(text, F.lit(p)).alias("found")) for k, p in PATTERNS.items()]
     rows = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                              F.monotonically_increasing_id().alias("row"), F.explode(F.array(*kinds)).alias("k"))
             .select("doc_id", "row", "k.kind", F.posexplode("k.found").alias("n", "m"))
             .select("doc_id", "row", "kind", "n", F.length("m.gap").alias("skipped"), F.col("m.value").alias("value"),
-                    F.expr(f"right(m.gap, {CONTEXT})").alias("left"), F.expr(f"left(m.next, {CONTEXT})").alias("right")))
+                    F.expr(f"right(concat(' ', m.gap), {CONTEXT + 1})").alias("left"),
+                    F.expr(f"left(concat(m.next, ' '), {CONTEXT + 1})").alias("right")))
     end = F.sum(F.col("skipped") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("n"))
     return (rows.withColumn("end", end).filter(_valid(F.col("kind"), F.col("value")))
             .select("doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "left", "right"))
 
 
 def _context_terms(values: DataFrame) -> DataFrame:
-    """``doc_id, entity, context, term, start, end``: the words beside every protected value."""
-    def words(side: str, origin: Column) -> DataFrame:
-        found = F.regexp_extract_all(F.col(side), F.lit(_WORD), F.lit(0))
-        gaps = F.split(F.col(side), _WORD, -1)
-        return (values.select("doc_id", F.xxhash64("kind", F.lower("value")).alias("entity"),
-                              F.xxhash64("left", "right").alias("context"), origin.alias("origin"), gaps.alias("gaps"),
-                              found.alias("found"), F.posexplode(found).alias("n", "word"))
-                .withColumn("start", F.col("origin")
-                            + F.aggregate(F.slice("gaps", 1, F.col("n") + 1), F.lit(0), lambda a, g: a + F.length(g))
-                            + F.aggregate(F.slice("found", 1, F.col("n")), F.lit(0), lambda a, w: a + F.length(w)))
-                .select("doc_id", "entity", "context", F.lower("word").alias("term"), "start",
-                        (F.col("start") + F.length("word")).alias("end")))
-
-    return words("left", F.col("start") - F.length("left")).unionByName(words("right", F.col("end")))
+    """``entity, context, term``: the words beside every protected value."""
+    context = F.xxhash64(F.substring("left", 2, CONTEXT), F.substring("right", 1, CONTEXT))
+    words = F.concat(*[F.regexp_extract_all(side, F.lit(_WORD), F.lit(0)) for side in
+                       (F.concat("left", F.lit(" ")), F.concat(F.lit(" "), "right"))])
+    return (values.select(F.xxhash64("kind", F.lower("value")).alias("entity"), context.alias("context"),
+                          F.explode(words).alias("term")).withColumn("term", F.lower("term")))
+
+
+def _occurrences(documents: DataFrame, terms: DataFrame, used: DataFrame, total: int) -> DataFrame:
+    """``doc_id, start, end, action`` of every place where a text uses one of ``terms`` (``term, action``).
+
+    ``used`` has the number of uses ``n`` of every word, ``total`` in all. The spellings that a
+    document uses are found first; only documents with some are searched for places.
+    """
+    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    frequent = (used.filter(F.col("n") * FREQUENT_WORDS > total).join(terms, "term", "left_anti")
+                .select("term"))
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    spelt = (docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(_WORD), F.lit(0))))
+                         .alias("word")).withColumn("term", F.lower("word"))
+             .join(F.broadcast(frequent), "term", "left_anti").join(terms, "term")
+             .groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("word", "action"))).alias("actions")))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("actions"), "|"), F.lit(r")(?!\p{L})"))
+    places = (docs.join(spelt, "doc_id").withColumn("row", F.monotonically_increasing_id())
+              .select("doc_id", "row", "actions", F.posexplode(_positions(F.col("text"), pattern)).alias("n", "m"))
+              .select("doc_id", "row", "n", F.length("m.gap").alias("skipped"), F.length("m.value").alias("length"),
+                      F.element_at("actions", F.col("m.value")).alias("action")))
+    end = F.sum(F.col("skipped") + F.col("length")).over(Window.partitionBy("row").orderBy("n"))
+    return (places.withColumn("end", end)
+            .select("doc_id", (F.col("end") - F.col("length")).alias("start"), "end", "action"))
 
 
 def disclosing_terms(documents: DataFrame, values: DataFrame, contexts: int = 2, disclosure: float = 0.9) -> DataFrame:
-    """``doc_id, start, end, action`` of context words that reveal the value beside them.
+    """``doc_id, start, end, action`` of all uses of words that reveal a value.
 
     With N words in the corpus, a value whose contexts hold C of them and a term
     that occurs n times, c of these in the value's contexts, the pointwise
     mutual information log(N c / (C n)) over the value's information log(N / C)
     is the part of it that the term discloses. Terms found in at least
     ``contexts`` different contexts of a value and disclosing ``disclosure`` of
-    it are generalised; those used nowhere else are removed.
+    it are generalised; those used nowhere else are removed. This goes for every
+    use in any document, since one that stays readable gives the value away.
     """
     near = stage(_context_terms(values), "context-terms")
     pairs = (near.groupBy("entity", "term").agg(F.count("*").alias("c"), F.countDistinct("context").alias("seen")))
     entities = near.groupBy("entity").agg(F.count("*").alias("size"))
     suspects = pairs.filter(F.col("seen") >= contexts).join(entities, "entity")
-    used = (documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-            .groupBy("term").agg(F.count("*").alias("n")).checkpoint())
+    used = (documents.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("term"))
+            .groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")).checkpoint())
     total = used.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     information = F.log(F.lit(float(total)) / F.col("size"))
     revealing = (suspects.join(used, "term")
                  .withColumn("share", (information - F.log(F.greatest("n", "c") / F.col("c"))) / information)
                  .filter((F.col("size") < total) & (F.col("share") >= disclosure))
-                 .select("entity", "term", F.when(F.col("n") <= F.col("c"), "remove").otherwise("generalise")
-                         .alias("action")))
-    return near.join(revealing, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("action").alias("action"))
+                 .groupBy("term").agg(F.max(F.when(F.col("n") <= F.col("c"), "remove").otherwise("generalise"))
+                                      .alias("action")))
+    return _occurrences(documents, stage(revealing, "disclosing-terms"), used, total)
 
 
 def personal_data(documents: DataFrame, contexts: int = 2, disclosure: float = 0.9) -> DataFrame:

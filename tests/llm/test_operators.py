@@ -171,6 +171,20 @@ def test_personal_data_and_sanitised_text(spark):
     assert clean[5] == texts[5] and clean[0] is None
 
 
+def test_disclosing_terms_are_found_wherever_they_stand(spark):
+    # Made-up names and addresses.
+    beside = [f"Quendolina: jo@mail.example {prose(30, i)} QUENDOLINA {prose(40, i + 9)} quendolina" for i in range(3)]
+    texts = [*beside, f"{prose(40, 20)} asked Quendolina, not Quendolinas.", prose(9000, 21), None, ""]
+    docs = table(spark, texts)
+    found = disclosure.personal_data(docs, disclosure=0.6)
+    got = {r.doc_id: [texts[r.doc_id][f.start:f.end] for f in r.findings if f.kind == "term"] for r in found.collect()}
+    for i in range(3):
+        assert [t for t in got[i] if t.lower() == "quendolina"] == ["Quendolina", "QUENDOLINA", "quendolina"]
+    assert got[3] == ["Quendolina"] and got[5] == got[6] == []
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(docs, found).collect()}
+    assert clean[3] == texts[3].replace("Quendolina,", "[TERM],")
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 12))
