@@ -59,12 +59,15 @@ class TestWindows:
         self.items = [i for i, _ in items]
         self.size = len(vocabulary)
         terms, offsets, owners, lengths = [], [], [], []
-        near = []
+        near, needed = [], []
         for n, (_, words) in enumerate(items):
             ids = np.array([vocabulary[w] for w in words], np.int32)
-            rare = np.unique(ids)
-            rare = rare[np.argsort(frequency[rare], kind="stable")][:near_terms]
-            near.append(np.pad(rare, (0, near_terms - len(rare)), mode="edge"))
+            # One word more than needed, so that a copy may lack one. Words that no document uses cannot help.
+            distinct = np.unique(ids)
+            rare = distinct[frequency[distinct] > 0]
+            rare = rare[np.argsort(frequency[rare], kind="stable")][:near_terms + 1]
+            near.append(np.pad(rare, (0, near_terms + 1 - len(rare)), constant_values=len(vocabulary)))
+            needed.append(min(near_terms, max(len(distinct) - 1, min(len(distinct), 3))))
             length = min(width, len(ids))
             for window in np.unique(np.lib.stride_tricks.sliding_window_view(ids, length), axis=0):
                 order = np.argsort(frequency[window], kind="stable")
@@ -77,7 +80,9 @@ class TestWindows:
         self.terms = np.array(terms, np.int32).reshape(-1, width)
         self.offsets = np.array(offsets, np.int64).reshape(-1, width)
         self.owners, self.lengths = np.array(owners, np.int64), np.array(lengths, np.int64)
-        self.near = np.array(near, np.int32).reshape(-1, near_terms)
+        self.near = np.array(near, np.int32).reshape(-1, near_terms + 1)
+        self.needed = np.array(needed, np.int64)
+        self.item_words = [len(words) for _, words in items]
         rarest = self.terms[:, 0]
         self.by_rarest = np.argsort(rarest, kind="stable")
         self.starts = np.searchsorted(rarest[self.by_rarest], np.arange(self.size + 1))
@@ -106,18 +111,20 @@ class TestWindows:
         return window, start
 
     def nearby(self, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, span: int) -> Iterator[int]:
-        """Items whose rarest words all occur within ``span`` words of one place of the rarest."""
-        present = np.zeros(self.size, bool)
+        """Items of whose rarest words enough occur within ``span`` words, or the item's length, of one of them."""
+        present = np.zeros(self.size + 1, bool)
         present[terms] = True
         ends = np.cumsum(counts)
-        for item in np.flatnonzero(present[self.near].all(axis=1)):
-            lists = [positions[ends[k] - counts[k]:ends[k]] for k in np.searchsorted(terms, self.near[item])]
-            anchor = lists[0]
-            close = np.ones(len(anchor), bool)
-            for other in lists[1:]:
-                lo = np.searchsorted(other, anchor - span)
-                close &= (lo < len(other)) & (other[np.minimum(lo, len(other) - 1)] <= anchor + span)
-            if close.any():
+        for item in np.flatnonzero(present[self.near].sum(axis=1) >= self.needed):
+            used, needed, reach = self.near[item], self.needed[item], max(span, self.item_words[item])
+            lists = [positions[ends[k] - counts[k]:ends[k]] for k in np.searchsorted(terms, used[present[used]])]
+            # Any ``needed`` of the words include one of these.
+            anchor = np.concatenate(lists[:len(lists) - needed + 1])
+            close = np.zeros(len(anchor), np.int64)
+            for other in lists:
+                lo = np.searchsorted(other, anchor - reach)
+                close += (lo < len(other)) & (other[np.minimum(lo, len(other) - 1)] <= anchor + reach)
+            if (close >= needed).any():
                 yield int(item)
 
 
@@ -175,8 +182,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 1
     ``n_hit`` counts the document's words inside an exact occurrence of a test
     window: ``width`` consecutive words of an item, or the whole item if it has
     fewer. ``items`` are the ids, as sorted strings, of the items with such an
-    occurrence. ``near_items`` are those whose ``near_terms`` rarest words all
-    occur at most ``span`` words from one occurrence of the rarest.
+    occurrence. ``near_items`` are those that may be quoted with changes: of their
+    ``near_terms`` + 1 rarest words among those that the documents use, all but
+    one occur at most ``span`` words, or the item's length if that is more, from
+    one of them. Items with fewer different words need all but one of these,
+    and at least three or all.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lowered.
     Null, empty and wordless texts have no words and match nothing; items

@@ -109,6 +109,18 @@ def test_decontamination_finds_exact_and_near_passages(spark):
     assert len(none) == len(texts) and not any(r.n_hit for r in none)
 
 
+def test_decontamination_finds_edited_copies(spark):
+    # Every item has a word of its own that no text uses; the second is longer than the usual span.
+    items = [random.Random(i).sample(WORDS, n) for i, n in ((31, 20), (32, 59))]
+    texts = [" ".join([*w[:k], "replacement", *w[k + 1:]]) for w in items for k in range(0, len(w), 6)]
+    owners = [str(i) for i, w in enumerate(items) for _ in range(0, len(w), 6)]
+    texts += [" ".join(["unusedword", *w[1:]]).replace("unusedword", "other") for w in items] + [prose(500, 33)]
+    bench = spark.createDataFrame([(i, " ".join(["unusedword", *w[1:]])) for i, w in enumerate(items)],
+                                  "item_id long, text string")
+    got = {r.doc_id: r.near_items for r in decontaminate.benchmark_matches(table(spark, texts), bench).collect()}
+    assert [got[i] for i in range(len(texts))] == [[o] for o in [*owners, "0", "1"]] + [[]]
+
+
 def test_mixture_meets_its_targets(spark):
     # No single text may outweigh its source, or no subset comes near the target.
     texts = [t for t in ODD if len(t or "") < 1000] + [prose(5 + i % 60, i) for i in range(400)]
