@@ -8,6 +8,7 @@ are tokenised. Totals are sums of these rows, so they never need recounting.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,8 +31,9 @@ def _committed(store: SnapshotStore, table: str, schema: str) -> DataFrame:
     return store.spark.read.schema(schema).parquet(*store.segments(table))
 
 
-def _has_batch(store: SnapshotStore, table: str, schema: str, batch: str) -> bool:
-    return bool(_committed(store, table, schema).filter(F.col("batch") == batch).limit(1).count())
+def _tag(batch: str, tokenizer: str) -> str:
+    """Marks the commits of a batch, also those without rows."""
+    return hashlib.sha256(repr((batch, tokenizer)).encode()).hexdigest()
 
 
 def _count(ranks: bytes):
@@ -49,15 +51,16 @@ def _count(ranks: bytes):
 def commit_snapshot(store: SnapshotStore, documents: DataFrame, batch: str, vocabulary: str, tokenizer: str) -> None:
     """Bring the totals of one tokenizer version up to date with ``documents``.
 
-    ``batch`` names the snapshot. A batch that is committed already changes
-    nothing, and one stopped between its two commits is completed, so any call
+    ``batch`` names the snapshot. A batch that is committed already for this
+    tokenizer changes nothing, and one stopped between its two commits is completed, so any call
     can be repeated. Each commit is one atomic publish.
 
     Null and empty texts count as documents with no tokens; null sources and
     languages are groups of their own. Rows repeating a doc_id count once, the
     smallest (source, lang, text) of them. An empty snapshot removes everything.
     """
-    if not _has_batch(store, CHANGES, _CHANGE, batch):
+    tag = _tag(batch, tokenizer)
+    if not store.has_tag(CHANGES, tag):
         held = (_committed(store, CHANGES, _CHANGE).filter(F.col("tokenizer") == tokenizer)
                 .groupBy("doc_id", "source", "lang", "digest")
                 .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).filter("n_docs > 0"))
@@ -79,12 +82,13 @@ def commit_snapshot(store: SnapshotStore, documents: DataFrame, batch: str, voca
         signed = gone.unionByName(added).select(
             "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "digest",
             F.col("n_docs").cast("bigint").alias("n_docs"), "n_tokens", F.lit(batch).alias("batch"))
-        store.append(CHANGES, signed)
-    if not _has_batch(store, TOTALS, _TOTAL, batch):
-        store.append(TOTALS, _committed(store, CHANGES, _CHANGE).filter(F.col("batch") == batch)
+        store.append(CHANGES, signed, tag=tag)
+    if not store.has_tag(TOTALS, tag):
+        store.append(TOTALS, _committed(store, CHANGES, _CHANGE)
+                     .filter((F.col("batch") == batch) & (F.col("tokenizer") == tokenizer))
                      .groupBy("source", "lang", "tokenizer")
                      .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-                     .withColumn("batch", F.lit(batch)))
+                     .withColumn("batch", F.lit(batch)), tag=tag)
 
 
 def token_totals(store: SnapshotStore) -> DataFrame:

@@ -261,6 +261,15 @@ def test_token_totals_equal_a_recount(spark, scratch):
     assert token_totals.token_totals(store).count() == 0
 
 
+def test_token_totals_of_two_tokenizers_and_an_unchanged_batch(spark, scratch):
+    store, path = SnapshotStore(spark, scratch), tokens.vocabulary_path()
+    first, second = table(spark, ["one", "two"]), table(spark, ["one", "two", "three"])
+    for batch, docs in (("1", first), ("2", first), ("3", second), ("2", first)):
+        for tokenizer in ("v1", "v2"):
+            token_totals.commit_snapshot(store, docs, batch, path, tokenizer)
+    assert {r.tokenizer: r.n_docs for r in token_totals.token_totals(store).collect()} == {"v1": 3, "v2": 3}
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
