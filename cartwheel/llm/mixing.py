@@ -100,23 +100,26 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id").cast(pa.int64()), b.column("source"),
-             pa.array([len(space_words(t)) for t in texts_of(b)], pa.int64())], names=["doc_id", "source", "size"])
+            [b.column("doc_id").cast(pa.int64()), b.column("key").cast(pa.int64()), b.column("source"),
+             pa.array([len(space_words(t)) for t in texts_of(b)], pa.int64())],
+            names=["doc_id", "key", "source", "size"])
 
 
 def mixture(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, repeat: int = 2,
-            seed: int = 1) -> DataFrame:
-    """``doc_id, size, source_size, target, copies``: how often the mix takes each document.
+            seed: int = 1, key: str = "doc_id") -> DataFrame:
+    """``doc_id, key, size, source_size, target, copies``: how often the mix takes each document.
 
     ``size`` is the number of words between ASCII white space (0 for null,
     empty and blank texts, which are never taken), ``target`` the word budget of
     the document's source (see ``source_targets``). A null source is a source of
     its own. ``copies`` is at most ``repeat``. Reruns with the same seed agree on
     any partitioning as long as doc_ids are unique; rows repeating a doc_id are
-    separate documents. An empty table gives an empty result.
+    separate documents. ``key`` is the whole-number column named so, by which
+    callers with null or repeated doc_ids can tell rows apart. An empty table
+    gives an empty result.
     """
-    sized = stage(documents.select("doc_id", F.col("source").cast("string").alias("source"), "text")
-                  .mapInArrow(_sizes, "doc_id bigint, source string, size bigint"), "document-sizes")
+    sized = stage(documents.select("doc_id", F.col(key).alias("key"), F.col("source").cast("string").alias("source"), "text")
+                  .mapInArrow(_sizes, "doc_id bigint, key bigint, source string, size bigint"), "document-sizes")
     # One row for each length that occurs in a source.
     lengths = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -143,11 +146,11 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
               .withColumn("before", F.sum("n").over(Window.partitionBy("source", "size").orderBy("range")) - F.col("n"))
               .select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("range").alias("r"), "before"))
     ranked = keyed.withColumn("rank", F.row_number().over(
-        Window.partitionBy("source", "size", "range").orderBy("h", "doc_id")))
+        Window.partitionBy("source", "size", "range").orderBy("h", "doc_id", "key")))
     placed = ranked.join(ranges, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
                          & (F.col("range") == F.col("r")))
     return (placed.join(fitted, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "key", "size", "source_size", "target",
                     F.when(F.col("size") == 0, 0)
                     .otherwise(F.col("passes") + (F.col("before") + F.col("rank") <= F.col("take")).cast("int"))
                     .alias("copies")))

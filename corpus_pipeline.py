@@ -24,8 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    return _without(docs, jaccard_join.similar_documents(docs).filter("component_id <> doc_id"))
+    """The document with the smallest id of every group of near copies.
+
+    Of rows that repeat an id the first in column order stays; rows without an id all stay.
+    """
+    copies = stage(jaccard_join.similar_documents(docs).filter("component_id <> doc_id").select("doc_id"), "near-copies")
+    repeated = stage(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+                     .filter("rows > 1").select("doc_id"), "repeated-ids")
+    firsts = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*"))
+    return _without(docs, copies.unionByName(repeated)).unionByName(_without(firsts, copies))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = mixing.mixture(docs).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    # Stored, since numbers given anew on a second reading could differ.
+    rows = stage(docs.withColumn("key", F.monotonically_increasing_id()), "numbered-documents")
+    copies = mixing.mixture(rows, key="key").filter("copies > 0").select("key", "copies")
+    return (rows.join(copies, "key")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 

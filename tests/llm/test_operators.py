@@ -280,6 +280,16 @@ def test_pipeline_keeps_clean_documents_once(spark):
     assert corpus_pipeline.STAGES[4][1](spark, docs, folder).count() > 0
 
 
+def test_pipeline_stages_with_repeated_and_missing_ids(spark):
+    docs = table(spark, [prose(40, i) for i in range(6)]).drop("n", "slot")
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 3, 1).when(F.col("doc_id") < 5, None).otherwise(7))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 7]
+    # The mix takes 1.5 times the words, so each of the six rows comes once or twice.
+    mixed = [r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert len(mixed) == 9 and {mixed.count(t) for t in mixed} == {1, 2} and len(set(mixed)) == 6
+
+
 def test_digest_of_no_findings(spark):
     row = disclosure.personal_data_report(spark, data_dir("sf0.001")).filter("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
