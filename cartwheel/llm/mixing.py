@@ -23,6 +23,9 @@ from cartwheel.llm.corpus import read_table, space_words, stage, texts_of
 # Gap in words that the knapsack closes exactly where the lengths allow it.
 KNAPSACK_WORDS = 16_384
 
+# The widest gap that it closes where documents are long against the budget.
+LONGEST_KNAPSACK_WORDS = 4_194_304
+
 # Equal-length documents of a source are ranked in this many hash ranges, so a
 # length shared by a large part of the corpus is not ordered in one task.
 HASH_RANGES = 65_536
@@ -31,18 +34,45 @@ HASH_RANGES = 65_536
 def fit_lengths(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come close to ``budget``.
 
-    Never exceeds a count or the budget.
+    Never exceeds a count or the budget. Lengths are taken in proportion as far
+    as that meets the budget. Otherwise less and less is taken so, and the rest
+    is free for the knapsack; up to ``LONGEST_KNAPSACK_WORDS`` that is the whole
+    budget, and the result the best there is. Above, the documents that are long
+    against the budget are also tried first.
     """
     total = int((sizes * counts).sum())
     if budget <= 0 or total == 0:
         return np.zeros(len(sizes), np.int64)
-    take = np.array([int(c) * min(budget, total) // total for c in counts], np.int64)
+    budget = min(budget, total)
+    # All sums are multiples of this.
+    goal = budget - budget % int(np.gcd.reduce(sizes[counts > 0]))
+    best, free = _fit(sizes, counts, budget, 0), min(budget, KNAPSACK_WORDS)
+    while (best * sizes).sum() < goal:
+        best = max(best, _fit(sizes, counts, budget, free), key=lambda take: int((take * sizes).sum()))
+        if free == min(budget, LONGEST_KNAPSACK_WORDS):
+            break
+        free = min(free * 4, budget, LONGEST_KNAPSACK_WORDS)
+    if (best * sizes).sum() < goal and budget > LONGEST_KNAPSACK_WORDS:
+        take, left, long = np.zeros(len(sizes), np.int64), budget, sizes * 64 > budget
+        for i in np.argsort(-sizes, kind="stable")[:int(long.sum())]:
+            take[i] = min(int(counts[i]), left // int(sizes[i]))
+            left -= int(take[i] * sizes[i])
+        if long.any() and left:
+            take[~long] = fit_lengths(sizes[~long], counts[~long], left)
+        best = max(best, take, key=lambda take: int((take * sizes).sum()))
+    return best
+
+
+def _fit(sizes: np.ndarray, counts: np.ndarray, budget: int, free: int) -> np.ndarray:
+    """Take all but ``free`` words of the budget in proportion, then close the gap by a bounded knapsack."""
+    total, gap = int((sizes * counts).sum()), max(free, KNAPSACK_WORDS)
+    take = np.array([int(c) * (budget - free) // total for c in counts], np.int64)
     left = budget - int((take * sizes).sum())
     for i in np.argsort(-sizes, kind="stable"):
-        if left <= KNAPSACK_WORDS:
+        if left <= gap:
             break
         if sizes[i] > 0:
-            more = min(int(counts[i] - take[i]), (left - KNAPSACK_WORDS) // int(sizes[i]))
+            more = min(int(counts[i] - take[i]), (left - gap) // int(sizes[i]))
             take[i] += more
             left -= more * int(sizes[i])
     # Bounded knapsack: counts are split into powers of two, and for every sum

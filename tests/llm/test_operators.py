@@ -148,6 +148,12 @@ def test_length_fit_is_the_best_subset_sum():
         assert budget not in sums or budget < 20 or budget - (take * sizes).sum() <= 5
 
 
+@pytest.mark.parametrize("factor", [1, 1000])
+def test_length_fit_with_one_long_document(factor):
+    sizes, counts = np.array([100, 20_000]) * factor, np.array([100, 1])
+    assert mixing.fit_lengths(sizes, counts, 22_000 * factor).tolist() == [20, 1]
+
+
 def test_toxicity_on_held_out_documents(spark):
     texts, labels = list(ODD), []
     for i in range(600):
