@@ -4,9 +4,9 @@ Spark's plain ``mode("overwrite")`` on a Parquet folder deletes the old files
 before the new ones exist, so a failed job leaves an empty or partial table.
 Here every table is a folder of *segments*:
 
-    <root>/<table>/seg-<sequence>-base     a full snapshot of the table
-    <root>/<table>/seg-<sequence>-delta    rows appended after the last base
-    <root>/<table>/_staging/<id>           a write in progress (never read)
+    <root>/<table>/seg-<number>-<id>-base     a full snapshot of the table
+    <root>/<table>/seg-<number>-<id>-delta    rows appended after the last base
+    <root>/<table>/_staging/<id>              a write in progress (never read)
 
 A write goes to ``_staging`` first.  Spark's job commit marks it complete with
 ``_SUCCESS``; an optional check then runs over the staged copy (so it sees
@@ -16,13 +16,17 @@ killed write therefore leaves the previous contents readable, a restart needs
 no cleanup, and a reader never sees half a table.  The rename is atomic on
 HDFS and local disks; on object stores, use a table format with a commit log.
 
+A segment's number is one above the highest present when it is published, so a
+write that starts after another has finished always comes after it, whatever
+the machines' clocks say.  Writes that overlap may take the same number; their
+ids then settle one order that every reader sees.
+
 All file-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on local disks, HDFS and cloud stores.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -78,12 +82,10 @@ class SnapshotStore:
         return sorted(names)
 
     def segments(self, name: str) -> list[str]:
-        """Paths of the segments that make up the table now (newest base onward)."""
+        """Paths of the segments that make up the table now: the newest base and what follows it."""
         names = self._committed(name)
         bases = [i for i, n in enumerate(names) if n.endswith("-base")]
-        if not bases:
-            return []
-        return [f"{self.table_path(name)}/{n}" for n in names[bases[-1]:]]
+        return [f"{self.table_path(name)}/{n}" for n in names[bases[-1] if bases else 0:]]
 
     def exists(self, name: str) -> bool:
         return bool(self.segments(name))
@@ -136,7 +138,7 @@ class SnapshotStore:
         ``tag`` (letters and digits) becomes part of the segment's name, for
         :meth:`has_tag`.
         """
-        return self._write(name, df, "delta" if self.exists(name) else "base", check, tag=tag)
+        return self._write(name, df, "delta", check, tag=tag)
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether an append with this tag was published; reads folder names only."""
@@ -175,7 +177,9 @@ class SnapshotStore:
         except BaseException:
             self._delete_own(staged)
             raise
-        segment = f"{self.table_path(name)}/{_SEGMENT_PREFIX}{time.time_ns():020d}-{tag + '-' if tag else ''}{kind}"
+        number = max((int(n.split("-")[1]) for n in self._committed(name)), default=0) + 1
+        label = "-".join([f"{number:020d}", uuid.uuid4().hex[:12], *([tag] if tag else []), kind])
+        segment = f"{self.table_path(name)}/{_SEGMENT_PREFIX}{label}"
         if not self._fs.rename(self._Path(staged), self._Path(segment)):
             self._delete_own(staged)
             raise OSError(f"could not publish {staged} as {segment}")
