@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwheel.llm import tokens
-from cartwheel.llm.corpus import mix64, read_table, stage, texts_of
+from cartwheel.llm.corpus import in_slices, mix64, read_table, stage, texts_of
 from cartwheel.session import new_work_dir
 
 _PACKED = pa.schema([("part", pa.int32()), ("seq", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -51,10 +51,11 @@ def permute(index: np.ndarray, total: int, key: int) -> np.ndarray:
 
 
 def _pack(ranks: bytes, length: int, dtype: str):
-    """Concatenate a task's documents, each followed by the end token, and cut sequences."""
+    """Concatenate a task's documents, each followed by the end token, and cut compressed sequences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokens.encoding_of(ranks)
+        codec = pa.Codec("zstd", 3)
         end = encoding.n_vocab
         part, seq = TaskContext.get().partitionId(), 0
         pieces: list[np.ndarray] = []
@@ -65,14 +66,14 @@ def _pack(ranks: bytes, length: int, dtype: str):
             ids = np.concatenate(pieces)
             padded = np.full(length, end, dtype=dtype)
             padded[:len(ids)] = ids
-            return part, seq, list(owners), len(ids), padded.tobytes()
+            return part, seq, list(owners), len(ids), codec.compress(padded, asbytes=True)
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PACKED)],
                                               schema=_PACKED)
 
         rows: list[tuple] = []
-        for b in batches:
+        for b in in_slices(batches):
             for doc_id, text in zip(b.column("doc_id").to_pylist(), texts_of(b)):
                 ids = encoding.encode_ordinary(text.decode("utf-8", "replace"))
                 ids.append(end)
@@ -85,7 +86,7 @@ def _pack(ranks: bytes, length: int, dtype: str):
                     if filled == length:
                         rows.append(sequence())
                         pieces, owners, filled, seq = [], [], 0, seq + 1
-                        if len(rows) == 1024:
+                        if len(rows) == 256:
                             yield batch(rows)
                             rows = []
         if filled:
@@ -96,22 +97,18 @@ def _pack(ranks: bytes, length: int, dtype: str):
     return run
 
 
-def _recoded(column: str, change):
-    """Replace one binary column by ``change`` of each value."""
+def _unpacked(size: int):
+    """Decompress the sequences, a few hundred at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [b.column("shard"), b.column("slot"), pa.array([change(v) for v in b.column(column).to_pylist()],
-                                                               pa.binary())], names=["shard", "slot", column])
+        for b in in_slices(batches):
+            ids = [pa.decompress(v, size, "zstd", asbytes=True) for v in b.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column("shard"), b.column("slot"), pa.array(ids, pa.binary())],
+                                             names=["shard", "slot", "ids"])
 
     return run
 
 
-def _squeezed(ids: bytes) -> bytes:
-    return pa.Codec("zstd", 3).compress(ids, asbytes=True)
-
-
 def write_training_order(documents: DataFrame, path: str, vocabulary: str, length: int = 4096,
                          shard_sequences: int = 8192, key: int = 1) -> DataFrame:
     """Write ``documents`` as shards of token sequences in a seeded order; return the manifest.
@@ -150,11 +147,9 @@ def write_training_order(documents: DataFrame, path: str, vocabulary: str, lengt
               .withColumn("slot", slot_of(F.col("first") + F.col("seq")))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     shards = -(-total // shard_sequences)
-    row = "shard int, slot bigint, ids binary"
-    # Sequences cross the network compressed, each on its own.
-    (placed.select("shard", "slot", "ids").mapInArrow(_recoded("ids", _squeezed), row)
-     .repartitionByRange(max(1, shards), "shard")
-     .mapInArrow(_recoded("ids", lambda v: pa.decompress(v, length * width, "zstd", asbytes=True)), row)
+    # Each shard is one task. Its sequences cross the network compressed, each on its own.
+    (placed.select("shard", "slot", "ids").repartitionById(max(1, shards), "shard")
+     .mapInArrow(_unpacked(length * width), "shard int, slot bigint, ids binary")
      .sortWithinPartitions("shard", "slot")
      .select("shard", F.col("ids").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\0" * width).option("compression", "none").text(path))

@@ -47,11 +47,18 @@ def test_training_order_round_trip(spark, scratch):
     read = {r.slot: r.ids for r in
             training_order.read_sequences(spark, scratch + "/shards", 0, total, 64, 100).collect()}
     encoding = tokens.encoding_of(tokens.read_vocabulary(vocabulary))
-    end, written = encoding.n_vocab, []
-    for r in manifest:
-        written += read[r.slot][:r.n_tokens]
-    assert len(written) == sum(len(encoding.encode_ordinary(t or "")) + 1 for t in texts)
-    assert written.count(end) == len(texts)
+    length = {r.slot: r.n_tokens for r in manifest}
+    # In the order in which the sequences were packed, without the padding.
+    written = [i for s in training_order.permute(np.arange(total), total, 1).tolist() for i in read[s][:length[s]]]
+    found, document = [], []
+    for token in written:
+        if token == encoding.n_vocab:
+            found.append(document)
+            document = []
+        else:
+            document.append(token)
+    assert not document and sorted(found) == sorted(encoding.encode_ordinary(t or "") for t in texts)
+    assert all(i == encoding.n_vocab for s, n in length.items() for i in read[s][n:])
     part = training_order.read_sequences(spark, scratch + "/shards", 95, 10, 64, 100).collect()
     assert {r.slot: r.ids for r in part} == {s: read[s] for s in range(95, 105)}
     empty = training_order.write_training_order(docs.limit(0), scratch + "/none", vocabulary)
