@@ -1,9 +1,10 @@
 """Phrase collocations, counted in tries of word ids.
 
-Every task counts phrases in a shallow trie: a hash container for each first
-word, which bursts into one container for each second word once it has grown
-large. When the trie fills its room, whole subtrees leave as sorted runs. Runs
-are merged by the phrases' first two words, so a phrase's counts meet in one place.
+Every task counts phrases in a shallow trie: hash containers by first word, and
+one level deeper where a container has burst. Common words have branches of
+their own and rare ones share some. When the trie fills its room, whole
+subtrees leave as sorted runs. Runs are merged by the phrases' first two words,
+so a phrase's counts meet in one place.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from pyspark.sql.window import Window
 
 from cartwheel.llm.corpus import in_slices, read_table, stage, texts_of
 
-# Phrases that a task's trie holds, words that it knows, and phrases under one word before they burst.
+# Phrases that a task's trie holds, words that it knows, and phrases in a container before it bursts.
 ROOM = 1_000_000
 KNOWN_WORDS = 500_000
-BURST = 4096
+BURST = 20_000
+
+# Phrases that are counted before the trie's room is looked at again.
+STEP_WORDS = 4096
 
 # Bytes of text whose phrases are merged together.
 MERGED_BYTES = 8 << 20
@@ -33,8 +37,14 @@ MERGED_BYTES = 8 << 20
 # A-Z lowered, and one line for each piece.
 _PIECES = bytes(0x0A if b in b".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
-_ID_BITS = 32
-_RUN = "lang string, part bigint, phrases binary, size bigint, counts binary"
+# A phrase is one number made of its words' ids, the first lowest. Ids start at one and are given in
+# order of appearance, so common words come first: ids below _COMMON have branches of their own, and of
+# the others 4096 neighbours share one.
+_ID_BITS = 20
+_ID = (1 << _ID_BITS) - 1
+_COMMON = 1024
+_SHARED = 4095
+_RUN = "lang string, part bigint, phrases binary, size bigint, lengths binary, counts binary"
 
 
 def pieces_of(text: bytes) -> list[list[bytes]]:
@@ -43,65 +53,59 @@ def pieces_of(text: bytes) -> list[list[bytes]]:
 
 
 class _Ids(dict):
-    """Numbers the words of one language as they come; numbers start at one."""
+    """Numbers the words of one language as they come."""
 
-    def __init__(self, lang: str, known: list[tuple[str, bytes]]) -> None:
+    def __init__(self, lang: int, known: list[tuple[bytes, int, int]]) -> None:
         super().__init__()
         self.lang, self.known = lang, known
 
     def __missing__(self, word: bytes) -> int:
-        self.known.append((self.lang, word))
-        self[word] = len(self.known)
-        return len(self.known)
+        self[word] = number = len(self.known)
+        self.known.append((word, zlib.crc32(word), self.lang))
+        return number
 
 
 class PhraseTrie:
-    """Counts of all phrases of up to ``longest`` words.
-
-    A path of word ids is one number, the last id lowest. ``containers`` maps the
-    path that leads to a container to its counts by the rest of the path.
-    """
+    """Counts of all phrases of up to ``longest`` words, three at most."""
 
     def __init__(self, longest: int, parts: int) -> None:
         self.longest, self.parts = longest, parts
         self.clear()
 
     def clear(self) -> None:
-        self.known: list[tuple[str, bytes]] = []
+        self.known: list[tuple[bytes, int, int]] = [(b"", 0, 0)]
         self.ids: dict[str, _Ids] = {}
         self.containers: dict[int, dict[int, int]] = defaultdict(partial(defaultdict, int))
         self.burst: set[int] = set()
         self.left = ROOM
 
-    def add(self, lang: str, words: list[bytes]) -> None:
+    def add(self, lang: str, words: list[bytes], starts: int | None = None) -> None:
+        """Count the phrases that start at one of the first ``starts`` words."""
         if lang not in self.ids:
-            self.ids[lang] = _Ids(lang, self.known)
+            self.ids[lang] = _Ids(len(self.ids), self.known)
         ids = list(map(self.ids[lang].__getitem__, words))
-        containers, burst, longest = self.containers, self.burst, self.longest
-        for i, head in enumerate(ids):
-            rest = ids[i + 1:i + longest]
-            container = containers[head]
-            container[0] += 1
-            if head in burst and rest:
-                container = containers[head << _ID_BITS | rest[0]]
-                container[0] += 1
-                rest = rest[1:]
-            path = 0
-            for word in rest:
-                path = path << _ID_BITS | word
-                container[path] += 1
-            if len(container) > BURST and head not in burst:
-                self._burst(head)
-        self.left -= longest * len(ids)
-
-    def _burst(self, head: int) -> None:
-        """Deal the phrases under a first word to containers by their second word."""
-        self.burst.add(head)
-        container = self.containers.pop(head)
-        self.containers[head][0] = container.pop(0)
-        for path, n in container.items():
-            below = (path.bit_length() - 1) // _ID_BITS * _ID_BITS
-            self.containers[head << _ID_BITS | path >> below][path & ((1 << below) - 1)] += n
+        containers, burst = self.containers, self.burst
+        for i, phrase in enumerate(ids[:starts], 1):
+            branch = phrase if phrase < _COMMON else phrase | _SHARED
+            container = containers[branch]
+            container[phrase] += 1
+            shift = _ID_BITS
+            for word in ids[i:i + self.longest - 1]:
+                phrase |= word << shift
+                if shift == _ID_BITS and branch in burst:
+                    container = containers[branch | (word if word < _COMMON else word | _SHARED) << shift]
+                container[phrase] += 1
+                shift += _ID_BITS
+            if len(container) > BURST and branch not in burst:
+                self._burst(branch)
+        self.left -= self.longest * len(ids)
+
+    def _burst(self, branch: int) -> None:
+        """Deal a container's phrases to containers by their second word."""
+        self.burst.add(branch)
+        for phrase, n in self.containers.pop(branch).items():
+            word = phrase >> _ID_BITS & _ID
+            self.containers[branch | (word if word < _COMMON else word | _SHARED) << _ID_BITS][phrase] += n
 
     def full(self) -> bool:
         """Whether subtrees must leave; entries are counted only when new ones may have filled the room."""
@@ -109,36 +113,45 @@ class PhraseTrie:
             self.left = ROOM - sum(map(len, self.containers.values()))
         return self.left <= ROOM // 8 or len(self.known) > KNOWN_WORDS
 
-    def _words(self, path: int) -> list[bytes]:
-        words = []
-        while path:
-            words.append(self.known[(path & ((1 << _ID_BITS) - 1)) - 1][1])
-            path >>= _ID_BITS
-        return words[::-1]
-
     def spill(self, everything: bool = False) -> Iterator[tuple]:
         """Take out the largest subtrees, half of all phrases at least, as sorted runs."""
         everything = everything or len(self.known) > KNOWN_WORDS
-        runs: dict[tuple[str, int], list[tuple[bytes, int]]] = defaultdict(list)
-        held = sum(map(len, self.containers.values()))
-        for head in sorted(self.containers, key=lambda h: -len(self.containers[h])):
+        branches = list(self.containers)
+        sizes = np.fromiter(map(len, self.containers.values()), np.int64, len(branches))
+        held = int(sizes.sum())
+        phrases, counts = [], []
+        for i in np.argsort(-sizes).tolist():
             if held <= ROOM // 2 and not everything:
                 break
-            container = self.containers.pop(head)
+            container = self.containers.pop(branches[i])
             held -= len(container)
-            first = self._words(head)
-            lang = self.known[(head >> _ID_BITS or head) - 1][0]
-            for path, n in container.items():
-                words = first + self._words(path)
-                part = zlib.crc32(b" ".join(words[:2])) % self.parts
-                runs[lang, part].append((b" ".join(words), n))
+            phrases += container.keys()
+            counts += container.values()
+        yield from self._runs(np.array(phrases, np.int64), np.array(counts, "<i8"))
         if everything:
             self.clear()
         self.left = ROOM - held
-        for (lang, part), run in runs.items():
-            phrases, counts = zip(*sorted(run))
-            text = b"\n".join(phrases)
-            yield lang, part, pa.compress(text, "zstd", asbytes=True), len(text), np.array(counts, "<i8").tobytes()
+
+    def _runs(self, paths: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """Rows of ``_RUN``: the phrases of each language and part in order."""
+        words, hashes, langs = (list(c) for c in zip(*self.known))
+        columns = [paths >> _ID_BITS * i & _ID for i in range(max(2, self.longest))]
+        names = pa.array([None, *words[1:]], pa.binary())
+        phrases = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in columns), b" ", null_handling="skip")
+        hashes = np.array(hashes, np.int64)
+        group = np.array(langs)[columns[0]] * self.parts + (31 * hashes[columns[0]] + hashes[columns[1]]) % self.parts
+        order = pc.sort_indices(pa.table({"group": group, "phrase": phrases}),
+                                [("group", "ascending"), ("phrase", "ascending")])
+        phrases, counts, group = phrases.take(order), counts[order.to_numpy()], group[order.to_numpy()]
+        offsets = np.frombuffer(phrases.buffers()[1], "<i4", len(phrases) + 1)
+        text = memoryview(phrases.buffers()[2] or b"")
+        by_number = list(self.ids)
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(group)]):
+            lang, part = divmod(int(group[start]), self.parts)
+            run = text[offsets[start]:offsets[end]]
+            yield (by_number[lang], part, pa.compress(run, "zstd", asbytes=True), len(run),
+                   np.diff(offsets[start:end + 1]).tobytes(), counts[start:end].tobytes())
 
 
 def _count(longest: int, parts: int):
@@ -149,25 +162,32 @@ def _count(longest: int, parts: int):
             rows = list(trie.spill(everything))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 names=["lang", "part", "phrases", "size", "counts"])
+                                                 names=["lang", "part", "phrases", "size", "lengths", "counts"])
 
         for b in in_slices(batches, 64):
             for lang, text in zip(b.column("lang").to_pylist(), texts_of(b)):
                 for words in pieces_of(text):
-                    trie.add(lang, words)
-                    if trie.full():
-                        yield from spilled()
+                    for start in range(0, len(words), STEP_WORDS):
+                        trie.add(lang, words[start:start + STEP_WORDS + longest - 1], STEP_WORDS)
+                        if trie.full():
+                            yield from spilled()
         yield from spilled(True)
 
     return run
 
 
+def _phrases(text: bytes, size: int, lengths: bytes) -> pa.Array:
+    offsets = np.concatenate([[0], np.frombuffer(lengths, "<i4").cumsum()]).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets), pa.decompress(text, size, "zstd")])
+
+
 def _merge(least: int):
     def merge(runs: pa.Table) -> pa.Table:
         """Phrases of one part with their counts, and the number of words as the count of no phrase."""
         phrases, counts = [], []
-        for text, size, n in zip(*(runs.column(c).to_pylist() for c in ("phrases", "size", "counts"))):
-            phrases.append(pa.array(pa.decompress(text, size, "zstd", asbytes=True).split(b"\n"), pa.binary()))
+        for text, size, lengths, n in zip(*(runs.column(c).to_pylist() for c in ("phrases", "size", "lengths", "counts"))):
+            phrases.append(_phrases(text, size, lengths))
             counts.append(pa.array(np.frombuffer(n, "<i8")))
         table = pa.table({"phrase": pa.chunked_array(phrases), "n": pa.chunked_array(counts)})
         words = pc.sum(table.filter(pc.invert(pc.match_substring(table.column("phrase"), b" "))).column("n")).as_py()

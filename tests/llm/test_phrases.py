@@ -36,7 +36,7 @@ def expected(rows, longest, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("longest", [3, 4])
+@pytest.mark.parametrize("longest", [2, 3])
 def test_equals_a_plain_count(spark, longest):
     rng = random.Random(8)
     words = [*"abcdefgh", "New", "York", "É", "x y", "ß", *(f"w{i}" for i in range(60))]
@@ -46,12 +46,12 @@ def test_equals_a_plain_count(spark, longest):
     rows += [("en", None), ("en", ""), ("fr", " ,;"), ("es", "one"), ("en", "B! \n a\rb " * 5000), rows[0], rows[0]]
     docs = spark.createDataFrame(rows, "lang string, text string").withColumn("phrase", F.lit("x"))
     got = phrases.collocations(docs.repartition(3), longest, 4, 150).collect()
-    assert len(got) > 300 and sorted(map(tuple, got)) == expected(rows, longest, 4, 150)
+    assert len(got) > 200 and sorted(map(tuple, got)) == expected(rows, longest, 4, 150)
 
 
 @pytest.mark.parametrize("room, known, burst", [(10**6, 10**6, 4096), (500, 10**6, 20), (900, 60, 5)])
 def test_runs_add_up_whatever_leaves_the_trie(monkeypatch, room, known, burst):
-    for name, value in (("ROOM", room), ("KNOWN_WORDS", known), ("BURST", burst)):
+    for name, value in (("ROOM", room), ("KNOWN_WORDS", known), ("BURST", burst), ("_COMMON", 16), ("_SHARED", 15)):
         monkeypatch.setattr(phrases, name, value)
     rng = random.Random(9)
     trie, want, got = phrases.PhraseTrie(3, 4), Counter(), Counter()
@@ -64,8 +64,8 @@ def test_runs_add_up_whatever_leaves_the_trie(monkeypatch, room, known, burst):
             runs += trie.spill()
     runs += trie.spill(True)
     parts = defaultdict(set)
-    for _, part, text, size, counts in runs:
-        found = phrases.pa.decompress(text, size, "zstd", asbytes=True).split(b"\n")
+    for _, part, *packed, counts in runs:
+        found = phrases._phrases(*packed).to_pylist()
         assert found == sorted(found)
         for phrase, n in zip(found, phrases.np.frombuffer(counts, "<i8").tolist()):
             got[phrase] += n
