@@ -44,11 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
+    # Names that no column of the documents has.
+    key, taken, copy = (name + "_" * max(map(len, docs.columns)) for name in ("key", "copies", "copy"))
     # Stored, since numbers given anew on a second reading could differ.
-    rows = stage(docs.withColumn("key", F.monotonically_increasing_id()), "numbered-documents")
-    copies = mixing.mixture(rows, key="key").filter("copies > 0").select("key", "copies")
-    return (rows.join(copies, "key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    rows = stage(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    mixed = mixing.mixture(rows.select("doc_id", "text", "source", F.col(key).alias("key")), key="key").filter("copies > 0")
+    copies = mixed.select(F.col("key").alias(key), F.col("copies").alias(taken))
+    return (rows.join(copies, key)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(taken)))).select(docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
