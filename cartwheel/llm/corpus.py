@@ -7,7 +7,6 @@ otherwise.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +24,6 @@ _ALNUM = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80
 # As above, with digits turned into spaces too.
 _LETTERS = bytes(0x20 if 0x30 <= b <= 0x39 else _ALNUM[b] for b in range(256))
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -72,7 +68,7 @@ def letters_only(text: bytes) -> bytes:
 
 
 def has_letter(text: bytes) -> bool:
-    return _LETTER.search(text.decode("utf-8", "replace")) is not None
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -48,17 +48,38 @@ def _count(ranks: bytes):
     return run
 
 
+def _add_totals(store: SnapshotStore, batch: str, tokenizer: str) -> None:
+    """Store what a batch's changes add to the totals, unless that is done."""
+    tag = _tag(batch, tokenizer)
+    if not store.has_tag(TOTALS, tag):
+        store.append(TOTALS, _committed(store, CHANGES, _CHANGE)
+                     .filter((F.col("batch") == batch) & (F.col("tokenizer") == tokenizer))
+                     .groupBy("source", "lang", "tokenizer")
+                     .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+                     .withColumn("batch", F.lit(batch)), tag=tag)
+
+
+def _complete_last_batch(store: SnapshotStore) -> None:
+    """Finish the last batch if it was stopped between its two commits; earlier ones were finished this way."""
+    if store.exists(CHANGES):
+        last = (store.spark.read.schema(_CHANGE).parquet(store.segments(CHANGES)[-1]).select("batch", "tokenizer")
+                .first())
+        if last is not None:
+            _add_totals(store, *last)
+
+
 def commit_snapshot(store: SnapshotStore, documents: DataFrame, batch: str, vocabulary: str, tokenizer: str) -> None:
     """Bring the totals of one tokenizer version up to date with ``documents``.
 
     ``batch`` names the snapshot. A batch that is committed already for this
-    tokenizer changes nothing, and one stopped between its two commits is completed, so any call
-    can be repeated. Each commit is one atomic publish.
+    tokenizer changes nothing, and one stopped between its two commits is completed by the next call,
+    whatever its batch, so any call can be repeated. Each commit is one atomic publish.
 
     Null and empty texts count as documents with no tokens; null sources and
     languages are groups of their own. Rows repeating a doc_id count once, the
     smallest (source, lang, text) of them. An empty snapshot removes everything.
     """
+    _complete_last_batch(store)
     tag = _tag(batch, tokenizer)
     if not store.has_tag(CHANGES, tag):
         held = (_committed(store, CHANGES, _CHANGE).filter(F.col("tokenizer") == tokenizer)
@@ -83,12 +104,7 @@ def commit_snapshot(store: SnapshotStore, documents: DataFrame, batch: str, voca
             "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "digest",
             F.col("n_docs").cast("bigint").alias("n_docs"), "n_tokens", F.lit(batch).alias("batch"))
         store.append(CHANGES, signed, tag=tag)
-    if not store.has_tag(TOTALS, tag):
-        store.append(TOTALS, _committed(store, CHANGES, _CHANGE)
-                     .filter((F.col("batch") == batch) & (F.col("tokenizer") == tokenizer))
-                     .groupBy("source", "lang", "tokenizer")
-                     .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-                     .withColumn("batch", F.lit(batch)), tag=tag)
+    _add_totals(store, batch, tokenizer)
 
 
 def token_totals(store: SnapshotStore) -> DataFrame:

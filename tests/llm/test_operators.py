@@ -283,6 +283,24 @@ def test_token_totals_of_two_tokenizers_and_an_unchanged_batch(spark, scratch):
     assert {r.tokenizer: r.n_docs for r in token_totals.token_totals(store).collect()} == {"v1": 3, "v2": 3}
 
 
+def test_token_totals_after_a_stop_between_two_commits(spark, scratch, monkeypatch):
+    store, path = SnapshotStore(spark, scratch), tokens.vocabulary_path()
+    documents = table(spark, ["one", "two", "three", "four"])
+    with monkeypatch.context() as patch:
+        patch.setattr(token_totals, "_add_totals", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            token_totals.commit_snapshot(store, documents.filter("doc_id < 3"), "1", path, "v")
+    token_totals.commit_snapshot(store, documents, "2", path, "v")
+    assert [r.n_docs for r in token_totals.token_totals(store).collect()] == [4]
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    texts = [prose(60, i) for i in range(8)] + ["\u00bd \u00b2 \u2460 12 !", "\u0661"]
+    docs = table(spark, texts, lang=["en", "de"] * 5)
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs).collect()}
+    assert got[8] == got[9] == "und" != got[0]
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -300,6 +318,8 @@ def test_pipeline_stages_with_repeated_and_missing_ids(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 7]
     # The mix takes 1.5 times the words, so each of the six rows comes once or twice.
     mixed = [r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    clashing = docs.withColumnsRenamed({"n_chars": "copies", "lang": "key"})
+    assert corpus_pipeline.mix_sources(spark, clashing, "").columns == clashing.columns
     assert len(mixed) == 9 and {mixed.count(t) for t in mixed} == {1, 2} and len(set(mixed)) == 6
 
 
