@@ -10,9 +10,10 @@ so a phrase's counts meet in one place.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from cartwheel.llm.corpus import in_slices, read_table, stage, texts_of
 # Phrases that a task's trie holds, words that it knows, and phrases in a container before it bursts.
 ROOM = 1_000_000
 KNOWN_WORDS = 500_000
-BURST = 20_000
+BURST = 2000
 
 # Phrases that are counted before the trie's room is looked at again.
 STEP_WORDS = 4096
@@ -34,8 +35,8 @@ STEP_WORDS = 4096
 # Bytes of text whose phrases are merged together.
 MERGED_BYTES = 8 << 20
 
-# A-Z lowered, and one line for each piece.
-_PIECES = bytes(0x0A if b in b".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
+# A-Z lowered, and a full stop for everything that ends a piece.
+_PIECES = bytes(0x2E if b in b".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 # A phrase is one number made of its words' ids, the first lowest. Ids start at one and are given in
 # order of appearance, so common words come first: ids below _COMMON have branches of their own, and of
@@ -47,16 +48,16 @@ _SHARED = 4095
 _RUN = "lang string, part bigint, phrases binary, size bigint, lengths binary, counts binary"
 
 
-def pieces_of(text: bytes) -> list[list[bytes]]:
-    """The words of each piece between punctuation marks and line ends, A-Z lowered."""
-    return [piece.split() for piece in text.translate(_PIECES).split(b"\n")]
+def words_of(text: bytes) -> list[bytes]:
+    """The words, A-Z lowered, with a full stop wherever a punctuation mark or a line end parts them."""
+    return text.translate(_PIECES).replace(b".", b" . ").split()
 
 
 class _Ids(dict):
-    """Numbers the words of one language as they come."""
+    """Numbers the words of one language as they come; a full stop is 0."""
 
     def __init__(self, lang: int, known: list[tuple[bytes, int, int]]) -> None:
-        super().__init__()
+        super().__init__({b".": 0})
         self.lang, self.known = lang, known
 
     def __missing__(self, word: bytes) -> int:
@@ -66,7 +67,10 @@ class _Ids(dict):
 
 
 class PhraseTrie:
-    """Counts of all phrases of up to ``longest`` words, three at most."""
+    """Counts of all phrases of up to ``longest`` words, three at most.
+
+    Single words are counted at the root, longer phrases in the containers.
+    """
 
     def __init__(self, longest: int, parts: int) -> None:
         self.longest, self.parts = longest, parts
@@ -75,6 +79,7 @@ class PhraseTrie:
     def clear(self) -> None:
         self.known: list[tuple[bytes, int, int]] = [(b"", 0, 0)]
         self.ids: dict[str, _Ids] = {}
+        self.words: Counter[int] = Counter()
         self.containers: dict[int, dict[int, int]] = defaultdict(partial(defaultdict, int))
         self.burst: set[int] = set()
         self.left = ROOM
@@ -85,20 +90,19 @@ class PhraseTrie:
             self.ids[lang] = _Ids(len(self.ids), self.known)
         ids = list(map(self.ids[lang].__getitem__, words))
         containers, burst = self.containers, self.burst
-        for i, phrase in enumerate(ids[:starts], 1):
-            branch = phrase if phrase < _COMMON else phrase | _SHARED
-            container = containers[branch]
-            container[phrase] += 1
-            shift = _ID_BITS
-            for word in ids[i:i + self.longest - 1]:
-                phrase |= word << shift
-                if shift == _ID_BITS and branch in burst:
-                    container = containers[branch | (word if word < _COMMON else word | _SHARED) << shift]
+        self.words.update(ids[:starts])
+        triples = zip_longest(ids, ids[1:], ids[2:] if self.longest > 2 else (), fillvalue=0)
+        for first, second, third in islice(triples, starts):
+            if first and second:
+                branch = first if first < _COMMON else first | _SHARED
+                if branch in burst:
+                    branch |= (second if second < _COMMON else second | _SHARED) << _ID_BITS
+                container = containers[branch]
+                phrase = first | second << _ID_BITS
                 container[phrase] += 1
-                shift += _ID_BITS
-            if len(container) > BURST and branch not in burst:
-                self._burst(branch)
-        self.left -= self.longest * len(ids)
+                if third:
+                    container[phrase | third << 2 * _ID_BITS] += 1
+        self.left -= (self.longest - 1) * len(ids)
 
     def _burst(self, branch: int) -> None:
         """Deal a container's phrases to containers by their second word."""
@@ -110,6 +114,8 @@ class PhraseTrie:
     def full(self) -> bool:
         """Whether subtrees must leave; entries are counted only when new ones may have filled the room."""
         if self.left <= 0:
+            for branch in [b for b, c in self.containers.items() if len(c) > BURST and b <= _ID and b not in self.burst]:
+                self._burst(branch)
             self.left = ROOM - sum(map(len, self.containers.values()))
         return self.left <= ROOM // 8 or len(self.known) > KNOWN_WORDS
 
@@ -120,6 +126,10 @@ class PhraseTrie:
         sizes = np.fromiter(map(len, self.containers.values()), np.int64, len(branches))
         held = int(sizes.sum())
         phrases, counts = [], []
+        if everything:
+            del self.words[0]
+            phrases += self.words.keys()
+            counts += self.words.values()
         for i in np.argsort(-sizes).tolist():
             if held <= ROOM // 2 and not everything:
                 break
@@ -127,7 +137,7 @@ class PhraseTrie:
             held -= len(container)
             phrases += container.keys()
             counts += container.values()
-        yield from self._runs(np.array(phrases, np.int64), np.array(counts, "<i8"))
+        yield from self._runs(np.array(phrases, np.int64), np.array(counts, "<i4"))
         if everything:
             self.clear()
         self.left = ROOM - held
@@ -166,11 +176,11 @@ def _count(longest: int, parts: int):
 
         for b in in_slices(batches, 64):
             for lang, text in zip(b.column("lang").to_pylist(), texts_of(b)):
-                for words in pieces_of(text):
-                    for start in range(0, len(words), STEP_WORDS):
-                        trie.add(lang, words[start:start + STEP_WORDS + longest - 1], STEP_WORDS)
-                        if trie.full():
-                            yield from spilled()
+                words = words_of(text)
+                for start in range(0, len(words), STEP_WORDS):
+                    trie.add(lang, words[start:start + STEP_WORDS + longest - 1], STEP_WORDS)
+                    if trie.full():
+                        yield from spilled()
         yield from spilled(True)
 
     return run
@@ -188,7 +198,7 @@ def _merge(least: int):
         phrases, counts = [], []
         for text, size, lengths, n in zip(*(runs.column(c).to_pylist() for c in ("phrases", "size", "lengths", "counts"))):
             phrases.append(_phrases(text, size, lengths))
-            counts.append(pa.array(np.frombuffer(n, "<i8")))
+            counts.append(pa.array(np.frombuffer(n, "<i4").astype(np.int64)))
         table = pa.table({"phrase": pa.chunked_array(phrases), "n": pa.chunked_array(counts)})
         words = pc.sum(table.filter(pc.invert(pc.match_substring(table.column("phrase"), b" "))).column("n")).as_py()
         table = table.group_by("phrase").aggregate([("n", "sum")]).filter(pc.field("n_sum") >= least)

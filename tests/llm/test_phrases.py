@@ -59,6 +59,8 @@ def test_runs_add_up_whatever_leaves_the_trie(monkeypatch, room, known, burst):
     for _ in range(400):
         words = [b"%d" % int(rng.paretovariate(0.7) % 90) for _ in range(rng.randrange(9))]
         want.update(b" ".join(words[i:i + m]) for m in (1, 2, 3) for i in range(len(words) - m + 1))
+        words += [b".", b"x"]
+        want[b"x"] += 1
         trie.add("en", words)
         if trie.full():
             runs += trie.spill()
@@ -67,7 +69,7 @@ def test_runs_add_up_whatever_leaves_the_trie(monkeypatch, room, known, burst):
     for _, part, *packed, counts in runs:
         found = phrases._phrases(*packed).to_pylist()
         assert found == sorted(found)
-        for phrase, n in zip(found, phrases.np.frombuffer(counts, "<i8").tolist()):
+        for phrase, n in zip(found, phrases.np.frombuffer(counts, "<i4").tolist()):
             got[phrase] += n
             parts[phrase].add(part)
     assert got == want and all(len(p) == 1 for p in parts.values())
