@@ -9,20 +9,19 @@ it in two, and an interval without one is a group.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from cartwheel.llm.corpus import in_slices, read_table, stage, texts_of
-from cartwheel.llm.tokens import read_vocabulary, vocabulary_path
+from cartwheel.llm.tokens import SPLIT_PATTERN, read_vocabulary, vocabulary_path
 
 # Token pairs whose counts are sent to every task, 17 bytes each; the counts of all others are joined.
 SENT_PAIRS = 1 << 20
@@ -54,17 +53,19 @@ class _Side:
 
 @lru_cache(maxsize=2)
 def _sides(byte_level: bytes, pieces: bytes) -> tuple[_Side, _Side]:
-    """Both tokenizers, built once per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    first = Tokenizer.from_str(byte_level.decode())
-    first.encode_special_tokens = True
-    special = {t["id"] for t in json.loads(byte_level).get("added_tokens", [])}
+    """Both tokenizers, built once per Python worker.
+
+    Ids of the byte-level vocabulary rise in the order of its merges, so they serve as merge ranks.
+    """
+    file = json.loads(byte_level)
+    special = {t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
     code = _byte_characters()
-    texts = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
+    names = {i: bytes(code[c] for c in t) for t, i in file["model"]["vocab"].items() if i not in special}
+    first = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                              mergeable_ranks={name: i for i, name in names.items()})
     second = SentencePieceProcessor(model_proto=pieces)
-    return (_Side([t.encode() if i in special else bytes(code[c] for c in t) for i, t in enumerate(texts)],
-                  lambda batch: [e.ids for e in first.encode_batch_fast([" " + t for t in batch],
-                                                                        add_special_tokens=False)]),
+    return (_Side([name for _, name in sorted((names | special).items())],
+                  lambda batch: [first.encode_ordinary(" " + t) for t in batch]),
             _Side([bytes([int(p[1:-1], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
                    for i, p in enumerate(map(second.id_to_piece, range(second.get_piece_size())))],
                   lambda batch: second.encode(batch, num_threads=1)))

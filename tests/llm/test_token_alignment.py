@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartwheel.llm import token_alignment as ta
 from cartwheel.llm.tokens import read_vocabulary, vocabulary_path
@@ -20,10 +21,13 @@ TEXTS = [None, "", " ", "one", "don't stop <|endoftext|> now <s> </s>", "naïve
 
 def expected(texts):
     a, b = ta._sides(*(read_vocabulary(vocabulary_path(p)) for p in (BYTES, PIECES)))
+    reader = Tokenizer.from_file(vocabulary_path(BYTES))
+    reader.encode_special_tokens = True
+    encode = (lambda t: reader.encode(" " + t, add_special_tokens=False).ids), (lambda t: b.encode([t])[0])
     rows, counts = [], Counter()
     for text in texts:
         whole = b" " + (text or "").encode()
-        ids = [side.encode([text])[0] if text else [] for side in (a, b)]
+        ids = [ids_of(text) if text else [] for ids_of in encode]
         if any(b"".join(s.bytes[i] for i in x) != whole for s, x in zip((a, b), ids)):
             ids = [[], []]
         owner = [np.repeat(np.arange(len(x)), [len(s.bytes[i]) for i in x]) for s, x in zip((a, b), ids)]
@@ -62,3 +66,14 @@ def test_shared_ends_of_any_intervals():
         a, b = (every[(rng.random(4000) < share) | (every % 1000 == 0)] for _ in range(2))
         sizes = np.diff(np.searchsorted(a, [0, 1000, 1000, 4000], "right"))
         assert (ta.shared_ends(a, b, sizes) == np.isin(a, b)).all()
+
+
+def test_byte_level_ids_equal_those_of_the_file_s_own_reader():
+    side = ta._sides(*(read_vocabulary(vocabulary_path(p)) for p in (BYTES, PIECES)))[0]
+    reader = Tokenizer.from_file(vocabulary_path(BYTES))
+    reader.encode_special_tokens = True
+    rng = random.Random(6)
+    texts = [b"".join(rng.choices(side.bytes, k=rng.randrange(1, 12))).decode("utf-8", "ignore") for _ in range(20_000)]
+    texts += [f"x{chr(c)}x 1{chr(c)}1 .{chr(c)}. {chr(c)}" for c in range(1, 0xD800)]
+    own = [e.ids for e in reader.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    assert side.encode(texts) == own
