@@ -7,7 +7,7 @@ otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ _ALNUM = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80
 # As above, with digits turned into spaces too.
 _LETTERS = bytes(0x20 if 0x30 <= b <= 0x39 else _ALNUM[b] for b in range(256))
 
+# Folders that this process staged, in order.
+_STAGED: list[str] = []
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -37,9 +41,25 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.option("compression", "zstd").parquet(path)
+    _STAGED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``build`` returns, then delete the folders that it staged on the way.
+
+    For small results of large intermediate tables, which would otherwise stay on disk.
+    """
+    before = len(_STAGED)
+    result = stage(build(), label)
+    spark = result.sparkSession
+    for path in _STAGED[before:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _STAGED[before:-1]
+    return result
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The batches in slices of at most ``rows`` rows, so that few rows are Python objects at a time."""
     for b in batches:
