@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import decontaminate, jaccard_join, mixing, tokens, toxicity, training_order
-from cartwheel.llm.corpus import read_table, stage
+from cartwheel.llm.corpus import read_table, stage, stage_result
 from cartwheel.session import new_work_dir
 
 
@@ -20,7 +20,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    return _without(docs, toxicity.toxicity_scores(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 1"))
+    labels = read_table(spark, sf_dir, "labels")
+    return _without(docs, stage_result(lambda: toxicity.toxicity_scores(docs, labels).filter("predicted = 1")
+                                       .select("doc_id"), "toxic-documents"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that repeat an id the first in column order stays; rows without an id all stay.
     """
-    copies = stage(jaccard_join.similar_documents(docs).filter("component_id <> doc_id").select("doc_id"), "near-copies")
+    copies = stage_result(lambda: jaccard_join.similar_documents(docs).filter("component_id <> doc_id").select("doc_id"),
+                          "near-copies")
     repeated = stage(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
                      .filter("rows > 1").select("doc_id"), "repeated-ids")
     firsts = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
@@ -38,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
-    return _without(docs, decontaminate.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-                    .filter("n_hit > 0"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, stage_result(lambda: decontaminate.benchmark_matches(docs, benchmark).filter("n_hit > 0")
+                                       .select("doc_id"), "contaminated-documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     key, taken, copy = (name + "_" * max(map(len, docs.columns)) for name in ("key", "copies", "copy"))
     # Stored, since numbers given anew on a second reading could differ.
     rows = stage(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
-    mixed = mixing.mixture(rows.select("doc_id", "text", "source", F.col(key).alias("key")), key="key").filter("copies > 0")
-    copies = mixed.select(F.col("key").alias(key), F.col("copies").alias(taken))
+    numbered = rows.select("doc_id", "text", "source", F.col(key).alias("key"))
+    copies = stage_result(lambda: mixing.mixture(numbered, key="key").filter("copies > 0")
+                          .select(F.col("key").alias(key), F.col("copies").alias(taken)), "copies")
     return (rows.join(copies, key)
             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(taken)))).select(docs.columns))
 
