@@ -3,7 +3,8 @@
 Two lines within one word of each other (a word changed, added or left out)
 become equal when the right word is deleted from one or both. Every line that
 can have such a partner is keyed by the hashes of all its one-word deletions,
-and equal keys bring the partners together. The earliest line stays.
+and equal keys bring the partners together. The earliest line stays. Lines of
+few words are compared in the same way by their characters.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
@@ -17,6 +18,17 @@ from pyspark.sql.window import Window
 from cartwheel.llm.corpus import read_table, stage
 
 
+def _units(text: Column, least: int) -> Column:
+    """The words of a line, or its characters if it has fewer than ``least`` words.
+
+    A character carries a space, so that it never equals a word.
+    """
+    line = F.trim(F.regexp_replace(text, r"\s+", " "))
+    words = F.split(line, " ")
+    return F.when(F.size(words) >= least, words).otherwise(
+        F.transform(F.split(line, ""), lambda c: F.concat(c, F.lit(" "))))
+
+
 def _half_keys(words: Column, n: Column) -> Column:
     """Hashes of the halves of which a line within one word shares at least one.
 
@@ -44,16 +56,18 @@ def within_one_word(a: Column, b: Column) -> Column:
             & ((_common(a, b) + _common(F.reverse(a), F.reverse(b)) >= longer - 1)))
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
+def repeated_lines(documents: DataFrame, least: int = 8) -> DataFrame:
     """``doc_id, line, kept_doc_id, kept_line``: lines to drop and the earlier line each repeats.
 
     A line repeats an earlier one (smaller doc_id, then smaller line number,
-    from 0) if both are equal, or if they have at least ``min_words`` words and
-    their word edit distance is one. The earlier line may itself be dropped
-    for a still earlier one. Lines end at a newline; blank lines and null texts
-    never repeat anything. Rows repeating a doc_id count once.
+    from 0) if both are equal, or if one edit turns one into the other: of a word
+    where both have at least ``least`` words, of a character where both have
+    fewer. One edit must leave most of a line alone, so lines of fewer than
+    ``least`` characters repeat only equal ones. The earlier line may itself be
+    dropped for a still earlier one. Lines end at a newline; blank lines and
+    null texts never repeat anything. Rows repeating a doc_id count once.
     """
-    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
+    words = _units(F.col("text"), least)
     lines = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                               F.posexplode(F.split("text", "\n")).alias("line", "text"))
              .filter(F.col("text").rlike(r"\S")))
@@ -61,7 +75,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     keyed = stage(lines.select(place.alias("place"), F.xxhash64("text").alias("h"), F.crc32("text").alias("check"),
                                words.alias("words"))
                   .withColumn("n", F.size("words"))
-                  .select("place", "h", "check", F.when(F.col("n") >= min_words, _half_keys(F.col("words"), F.col("n")))
+                  .select("place", "h", "check", F.when(F.col("n") >= least, _half_keys(F.col("words"), F.col("n")))
                           .alias("halves")), "line-keys")
     firsts = keyed.groupBy("h", "check").agg(F.min("place").alias("kept"), F.first("halves").alias("halves"))
     equal = (keyed.join(firsts.select("h", "check", "kept"), ["h", "check"]).filter("place <> kept")

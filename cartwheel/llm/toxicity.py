@@ -53,7 +53,7 @@ def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array([list(terms_of(t)) for t in texts], pa.list_(pa.string()))], names=["toxic", "sketch", "terms"])
 
 
-def toxic_terms(labelled: DataFrame, minimum: int, precision: float, most: int) -> list[str]:
+def toxic_terms(labelled: DataFrame, minimum: int, precision: float) -> list[str]:
     """Terms of at least ``minimum`` toxic texts that make up ``precision`` of the texts with the term and one more.
 
     Near copies of a text count once, or the words of one much-copied text would
@@ -64,9 +64,8 @@ def toxic_terms(labelled: DataFrame, minimum: int, precision: float, most: int)
              .dropDuplicates(["toxic", "sketch"])
              .select("toxic", F.explode("terms").alias("term"))
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-             .filter((F.col("toxic") >= minimum) & (F.col("toxic") >= precision * (F.col("n") + 1)))
-             .orderBy(F.desc("toxic"), "term").limit(most))
-    counts = {r.term: r.toxic for r in found.collect()}
+             .filter((F.col("toxic") >= minimum) & (F.col("toxic") >= precision * (F.col("n") + 1))))
+    counts = {r.term: r.toxic for r in found.orderBy(F.desc("toxic"), "term").collect()}
     longer: dict[str, int] = {}
     for term, n in counts.items():
         for k in PREFIXES:
@@ -183,7 +182,7 @@ def fit_linear(rows: list[np.ndarray], target: np.ndarray, size: int, steps: int
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
-                    sample: int = 20_000, terms: int = 4096, threshold: float = 0.3) -> DataFrame:
+                    sample: int = 20_000, threshold: float = 0.3) -> DataFrame:
     """``doc_id, score, predicted`` of every document, from its whole text.
 
     ``labels`` (``doc_id, toxic``) teach which terms toxic texts use; ``learn``,
@@ -204,7 +203,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column | Non
     prior = known.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     # ``sample`` bounds the rows that are broadcast here.
-    voters = Voters.deal(toxic_terms(docs.join(F.broadcast(known), "doc_id"), minimum=5, precision=0.8, most=terms))
+    voters = Voters.deal(toxic_terms(docs.join(F.broadcast(known), "doc_id"), minimum=5, precision=0.8))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

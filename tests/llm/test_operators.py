@@ -256,9 +256,49 @@ def test_line_dedup_keeps_the_earliest(spark):
     docs = table(spark, texts)
     repeated = line_dedup.repeated_lines(docs)
     got = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in repeated.collect()}
-    assert got == {(3, 0): (2, 0), (3, 1): (2, 2), (4, 1): (2, 0), (4, 2): (2, 0)}
+    assert got == {(3, 0): (2, 0), (3, 1): (2, 2), (3, 2): (2, 2), (4, 1): (2, 0), (4, 2): (2, 0)}
     kept = {r.doc_id: r.text for r in line_dedup.without_lines(docs, repeated).collect()}
-    assert kept == {0: None, 1: "", 2: texts[2], 3: "short lines", 4: two}
+    assert kept == {0: None, 1: "", 2: texts[2], 3: "", 4: two}
+
+
+def one_edit(a: list[str], b: list[str]) -> bool:
+    """Whether deleting, adding or changing one unit makes two sequences equal."""
+    if len(a) > len(b):
+        a, b = b, a
+    return any(a[:i] + a[i + (len(a) == len(b)):] == b[:i] + b[i + 1:] for i in range(len(b)))
+
+
+def test_line_dedup_equals_all_pairs(spark):
+    rng = random.Random(3)
+    seeds = ["ab ba aab", "abababab", "a b a b a b a b", "b a b a b a b a b", "aaaa", "aaab", "x" * 5000, "éüéüéüéü"]
+    texts = []
+    for _ in range(60):
+        lines = []
+        for _ in range(3):
+            line = list(rng.choice(seeds))
+            if rng.random() < 0.8:
+                line[rng.randrange(len(line))] = rng.choice(["", "a", "b ", "ab"])
+            lines.append("".join(line))
+        texts.append("\n".join(lines))
+    lines = [((d, k), line) for d, t in enumerate(texts) for k, line in enumerate(t.split("\n")) if line.strip()]
+
+    def repeats(a: str, b: str) -> bool:
+        if a == b:
+            return True
+        long = [len(x.split()) >= 8 for x in (a, b)]
+        units = [x.split() if all(long) else list(" ".join(x.split())) for x in (a, b)]
+        return long[0] == long[1] and min(map(len, units)) >= 8 and (units[0] == units[1] or one_edit(*units))
+
+    expected = {place for n, (place, line) in enumerate(lines) if any(repeats(line, other) for _, other in lines[:n])}
+    text_of = dict(lines)
+    found = line_dedup.repeated_lines(table(spark, texts)).collect()
+    assert {(r.doc_id, r.line) for r in found} == expected and len(found) == len(expected)
+    assert all((r.kept_doc_id, r.kept_line) < (r.doc_id, r.line) for r in found)
+    assert len({text_of[p] for p in expected}) > 20
+
+
+def test_line_dedup_of_an_empty_table(spark):
+    assert line_dedup.repeated_lines(table(spark, [])).count() == 0
 
 
 def test_token_totals_equal_a_recount(spark, scratch):
@@ -323,6 +363,18 @@ def test_pipeline_stages_with_repeated_and_missing_ids(spark):
     assert len(mixed) == 9 and {mixed.count(t) for t in mixed} == {1, 2} and len(set(mixed)) == 6
 
 
+def test_pipeline_judges_documents_without_an_id_by_their_text(spark, tmp_path):
+    quoted, copied, clean = prose(40, 1), prose(60, 2), prose(60, 3)
+    docs = table(spark, [f"{prose(9, 4)} {quoted}", copied, clean, copied, copied]).withColumn(
+        "doc_id", F.when(F.col("doc_id") == 1, F.col("doc_id")))
+    spark.createDataFrame([("q", quoted)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted([copied, clean, copied, copied])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, kept, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, copied), (None, clean)} and kept.count() == 2
+    assert kept.columns == docs.columns
+
+
 def test_digest_of_no_findings(spark):
     row = disclosure.personal_data_report(spark, data_dir("sf0.001")).filter("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
