@@ -18,15 +18,16 @@ from pyspark.sql.window import Window
 from cartwheel.llm.corpus import read_table, stage
 
 
-def _units(text: Column, least: int) -> Column:
-    """The words of a line, or its characters if it has fewer than ``least`` words.
+def _with_units(lines: DataFrame, least: int) -> DataFrame:
+    """``lines`` with their words, or with their characters if they have fewer than ``least`` words.
 
     A character carries a space, so that it never equals a word.
     """
-    line = F.trim(F.regexp_replace(text, r"\s+", " "))
-    words = F.split(line, " ")
-    return F.when(F.size(words) >= least, words).otherwise(
-        F.transform(F.split(line, ""), lambda c: F.concat(c, F.lit(" "))))
+    # One step at a time, so that Spark tidies and splits each line once.
+    split = (lines.withColumn("tidy", F.trim(F.regexp_replace("text", r"\s+", " ")))
+             .withColumn("words", F.split("tidy", " ")))
+    characters = F.transform(F.split("tidy", ""), lambda c: F.concat(c, F.lit(" ")))
+    return split.withColumn("words", F.when(F.size("words") >= least, F.col("words")).otherwise(characters)).drop("tidy")
 
 
 def _half_keys(words: Column, n: Column) -> Column:
@@ -67,13 +68,12 @@ def repeated_lines(documents: DataFrame, least: int = 8) -> DataFrame:
     dropped for a still earlier one. Lines end at a newline; blank lines and
     null texts never repeat anything. Rows repeating a doc_id count once.
     """
-    words = _units(F.col("text"), least)
     lines = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                               F.posexplode(F.split("text", "\n")).alias("line", "text"))
              .filter(F.col("text").rlike(r"\S")))
     place = F.struct("doc_id", "line")
-    keyed = stage(lines.select(place.alias("place"), F.xxhash64("text").alias("h"), F.crc32("text").alias("check"),
-                               words.alias("words"))
+    keyed = stage(_with_units(lines, least)
+                  .select(place.alias("place"), F.xxhash64("text").alias("h"), F.crc32("text").alias("check"), "words")
                   .withColumn("n", F.size("words"))
                   .select("place", "h", "check", F.when(F.col("n") >= least, _half_keys(F.col("words"), F.col("n")))
                           .alias("halves")), "line-keys")
@@ -85,8 +85,8 @@ def repeated_lines(documents: DataFrame, least: int = 8) -> DataFrame:
     halves = firsts.select("kept", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     suspects = halves.join(shared, "half", "left_semi").select("kept.*").dropDuplicates()
-    texts = stage(lines.join(suspects, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
-                  .select(place.alias("place"), words.alias("words")), "suspect-lines")
+    texts = stage(_with_units(lines.join(suspects, ["doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"]), least)
+                  .select(place.alias("place"), "words"), "suspect-lines")
 
     # The hash of a line without word i: words before it at their own place, words after it one place earlier.
     by_line = Window.partitionBy("place").orderBy("i")

@@ -265,7 +265,8 @@ def one_edit(a: list[str], b: list[str]) -> bool:
     """Whether deleting, adding or changing one unit makes two sequences equal."""
     if len(a) > len(b):
         a, b = b, a
-    return any(a[:i] + a[i + (len(a) == len(b)):] == b[:i] + b[i + 1:] for i in range(len(b)))
+    differs = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a[differs + (len(a) == len(b)):] == b[differs + 1:]
 
 
 def test_line_dedup_equals_all_pairs(spark):
