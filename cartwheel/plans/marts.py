@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.dedupe import distinct_by_key, distinct_rows
 from cartwheel.schemas import SALES_BY_CATEGORY, USER_ACTIVITY, TableSpec
-from cartwheel.session import new_work_dir
+from cartwheel.session import bounded_tasks, new_work_dir
 from cartwheel.sources.store import SnapshotStore, TableCheckError
 from cartwheel.sources.tables import read_sources
 
@@ -183,8 +183,9 @@ def sales_by_category_mart(spark: SparkSession, source_dir: str, store_root: str
     """Build the sales-by-category mart, replace the stored copy, return it as stored."""
     t = read_sources(spark, source_dir)
     store = _store(spark, store_root, "marts")
-    materialize_mart(sales_by_category(t["order_details"], t["orders"], t["products"],
-                                       t["product_categories"]), store, SALES_BY_CATEGORY)
+    with bounded_tasks(spark, t["order_details"]):
+        materialize_mart(sales_by_category(t["order_details"], t["orders"], t["products"],
+                                           t["product_categories"]), store, SALES_BY_CATEGORY)
     return store.read(SALES_BY_CATEGORY.name, SALES_BY_CATEGORY.schema)
 
 
