@@ -28,7 +28,7 @@ from cartwheel.operators.clean import null_zero_timestamps
 from cartwheel.operators.dedupe import conflicting_versions, distinct_rows
 from cartwheel.operators.keys import consecutive_numbers
 from cartwheel.schemas import SOURCE, TABLE_ORDER
-from cartwheel.session import new_work_dir
+from cartwheel.session import bounded_tasks, ensure_checkpoint_dir, new_work_dir
 from cartwheel.sources.store import SnapshotStore
 from cartwheel.sources.tables import (EXTRACT_COLUMNS, SOURCE_FILES, read_file, read_orders_extract,
                                       read_source, read_sources)
@@ -145,6 +145,7 @@ def primary_key_violations_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def foreign_key_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders of unknown users and lines of unknown orders or products."""
+    ensure_checkpoint_dir(spark)
     t = read_sources(spark, source_dir)
     checks = [("orders", "user_id", t["orders"], t["users"], "user_id", "order_id"),
               ("order_details", "order_id", t["order_details"], t["orders"], "order_id", "order_detail_id"),
@@ -155,7 +156,8 @@ def foreign_key_violations_job(spark: SparkSession, source_dir: str) -> DataFram
                 .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                         F.col("row_key").cast("bigint"), F.col("value").cast("bigint")))
         out = part if out is None else out.unionByName(part)
-    return out
+    with bounded_tasks(spark, t["order_details"], t["orders"]):
+        return out.checkpoint()
 
 
 def column_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cartwheel import session
 from cartwheel.operators.checks import foreign_key_violations
-from cartwheel.plans import marts
-from cartwheel.session import session_settings
+from cartwheel.plans import analytics, marts, quality, refresh, replication, upkeep
+from cartwheel.session import new_work_dir, session_settings
+from cartwheel.sources.store import SnapshotStore
 from cartwheel.sources.tables import read_sources
 from cartwheel.streaming import jobs
 from tests.test_plan_shape import FORBIDDEN
 
 
+def _history(spark, folder):
+    return refresh.refresh_marts(read_sources(spark, folder), SnapshotStore(spark, new_work_dir(spark, "history")),
+                                 dt.date(2027, 1, 1))
+
+
+def _corrected_sales(spark, folder):
+    t = read_sources(spark, folder)
+    return upkeep.update_sales_mart(SnapshotStore(spark, new_work_dir(spark, "corrected")), t["order_details"],
+                                    t["orders"], t["products"], t["product_categories"])
+
+
 JOBS = {
     "streaming_sales_by_category": jobs.streaming_sales_by_category,
+    "category_sales_rollup": analytics.category_sales_rollup,
+    "refresh_with_quarantine": refresh.refresh_with_quarantine,
+    "mart_append_rerun": marts.mart_append_rerun,
     "sales_by_category_mart": marts.sales_by_category_mart,
+    "mart_refresh_history": _history,
+    "replica_orphans_after_refresh": replication.replica_orphans_after_refresh,
+    "sales_mart_after_corrections": _corrected_sales,
+    "foreign_key_violations": quality.foreign_key_violations_job,
 }
 
 
