@@ -1,19 +1,17 @@
 """Phrase collocations, counted in tries of word ids.
 
-Every task counts phrases in a shallow trie: hash containers by first word, and
-one level deeper where a container has burst. Common words have branches of
-their own and rare ones share some. When the trie fills its room, whole
-subtrees leave as sorted runs. Runs are merged by the phrases' first two words,
-so a phrase's counts meet in one place.
+Every task counts phrases in a shallow trie: containers by first word, and one
+level deeper where a container has burst. Common words have branches of their
+own and rare ones share some. The trie lies flat, as sorted numbers beside
+their counts, and new phrases are sorted in many at a time. When it fills its
+room, whole subtrees leave as sorted runs. Runs are merged by the phrases'
+first two words, so a phrase's counts meet in one place.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +23,12 @@ from pyspark.sql.window import Window
 from cartwheel.llm.corpus import in_slices, read_table, stage, texts_of
 
 # Phrases that a task's trie holds, words that it knows, and phrases in a container before it bursts.
-ROOM = 1_000_000
+ROOM = 2_000_000
 KNOWN_WORDS = 500_000
 BURST = 2000
 
 # Phrases that are counted before the trie's room is looked at again.
-STEP_WORDS = 4096
+STEP_WORDS = 65_536
 
 # Bytes of text whose phrases are merged together.
 MERGED_BYTES = 8 << 20
@@ -38,7 +36,7 @@ MERGED_BYTES = 8 << 20
 # A-Z lowered, and a full stop for everything that ends a piece.
 _PIECES = bytes(0x2E if b in b".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
-# A phrase is one number made of its words' ids, the first lowest. Ids start at one and are given in
+# A phrase is one number made of its words' ids, the first highest. Ids start at one and are given in
 # order of appearance, so common words come first: ids below _COMMON have branches of their own, and of
 # the others 4096 neighbours share one.
 _ID_BITS = 20
@@ -66,6 +64,16 @@ class _Ids(dict):
         return number
 
 
+def _branch(word: np.ndarray) -> np.ndarray:
+    return np.where(word < _COMMON, word, word | _SHARED)
+
+
+def _added_up(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted phrases once, with the sum of its counts."""
+    starts = np.flatnonzero(np.diff(phrases, prepend=-1))
+    return phrases[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
 class PhraseTrie:
     """Counts of all phrases of up to ``longest`` words, three at most.
 
@@ -79,89 +87,98 @@ class PhraseTrie:
     def clear(self) -> None:
         self.known: list[tuple[bytes, int, int]] = [(b"", 0, 0)]
         self.ids: dict[str, _Ids] = {}
-        self.words: Counter[int] = Counter()
-        self.containers: dict[int, dict[int, int]] = defaultdict(partial(defaultdict, int))
-        self.burst: set[int] = set()
+        self.words = np.zeros(1, np.int64)
+        self.phrases, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.new_words: list[np.ndarray] = []
+        self.new_phrases: list[np.ndarray] = []
         self.left = ROOM
 
     def add(self, lang: str, words: list[bytes], starts: int | None = None) -> None:
         """Count the phrases that start at one of the first ``starts`` words."""
         if lang not in self.ids:
             self.ids[lang] = _Ids(len(self.ids), self.known)
-        ids = list(map(self.ids[lang].__getitem__, words))
-        containers, burst = self.containers, self.burst
-        self.words.update(ids[:starts])
-        triples = zip_longest(ids, ids[1:], ids[2:] if self.longest > 2 else (), fillvalue=0)
-        for first, second, third in islice(triples, starts):
-            if first and second:
-                branch = first if first < _COMMON else first | _SHARED
-                if branch in burst:
-                    branch |= (second if second < _COMMON else second | _SHARED) << _ID_BITS
-                container = containers[branch]
-                phrase = first | second << _ID_BITS
-                container[phrase] += 1
-                if third:
-                    container[phrase | third << 2 * _ID_BITS] += 1
-        self.left -= (self.longest - 1) * len(ids)
-
-    def _burst(self, branch: int) -> None:
-        """Deal a container's phrases to containers by their second word."""
-        self.burst.add(branch)
-        for phrase, n in self.containers.pop(branch).items():
-            word = phrase >> _ID_BITS & _ID
-            self.containers[branch | (word if word < _COMMON else word | _SHARED) << _ID_BITS][phrase] += n
+        ids = np.zeros(len(words) + 2, np.int64)
+        ids[:-2] = np.fromiter(map(self.ids[lang].__getitem__, words), np.int64, len(words))
+        n = len(words[:starts])
+        first, second, third = ids[:n], ids[1:n + 1], ids[2:n + 2]
+        self.new_words.append(first)
+        pair = (first > 0) & (second > 0)
+        phrases = first << 2 * _ID_BITS | second << _ID_BITS
+        self.new_phrases.append(phrases[pair])
+        if self.longest > 2:
+            self.new_phrases.append((phrases | third)[pair & (third > 0)])
+        self.left -= (self.longest - 1) * n
+
+    def _sort_in(self) -> None:
+        """Bring the new words and phrases into the trie."""
+        words = np.bincount(np.concatenate([*self.new_words, np.zeros(0, np.int64)]), minlength=len(self.known))
+        words[:len(self.words)] += self.words
+        new = np.sort(np.concatenate([*self.new_phrases, np.zeros(0, np.int64)]))
+        self.words, self.new_words, self.new_phrases = words, [], []
+        new, counts = _added_up(new, np.ones(len(new), np.int32))
+        if len(self.phrases):
+            new, counts = np.concatenate([self.phrases, new]), np.concatenate([self.counts, counts])
+            order = np.argsort(new, kind="stable")
+            new, counts = _added_up(new[order], counts[order])
+        self.phrases, self.counts = new, counts
+        self.left = ROOM - len(new)
 
     def full(self) -> bool:
         """Whether subtrees must leave; entries are counted only when new ones may have filled the room."""
         if self.left <= 0:
-            for branch in [b for b, c in self.containers.items() if len(c) > BURST and b <= _ID and b not in self.burst]:
-                self._burst(branch)
-            self.left = ROOM - sum(map(len, self.containers.values()))
-        return self.left <= ROOM // 8 or len(self.known) > KNOWN_WORDS
+            self._sort_in()
+        return self.left <= ROOM // 4 or len(self.known) > KNOWN_WORDS
+
+    def _containers(self) -> np.ndarray:
+        """The container of every phrase: its first word's branch, and its second word's where that has burst."""
+        branch = _branch(self.phrases >> 2 * _ID_BITS)
+        starts = np.flatnonzero(np.diff(branch, prepend=-1))
+        sizes = np.diff(starts, append=len(branch))
+        burst = np.repeat(sizes > BURST, sizes)
+        return branch << _ID_BITS | np.where(burst, _branch(self.phrases >> _ID_BITS & _ID), 0)
 
     def spill(self, everything: bool = False) -> Iterator[tuple]:
         """Take out the largest subtrees, half of all phrases at least, as sorted runs."""
         everything = everything or len(self.known) > KNOWN_WORDS
-        branches = list(self.containers)
-        sizes = np.fromiter(map(len, self.containers.values()), np.int64, len(branches))
-        held = int(sizes.sum())
-        phrases, counts = [], []
-        if everything:
-            del self.words[0]
-            phrases += self.words.keys()
-            counts += self.words.values()
-        for i in np.argsort(-sizes).tolist():
-            if held <= ROOM // 2 and not everything:
-                break
-            container = self.containers.pop(branches[i])
-            held -= len(container)
-            phrases += container.keys()
-            counts += container.values()
-        yield from self._runs(np.array(phrases, np.int64), np.array(counts, "<i4"))
+        self._sort_in()
         if everything:
+            self.words[0] = 0
+            words = np.flatnonzero(self.words)
+            yield from self._runs(np.concatenate([words << 2 * _ID_BITS, self.phrases]),
+                                  np.concatenate([self.words[words], self.counts]))
             self.clear()
-        self.left = ROOM - held
-
-    def _runs(self, paths: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+            return
+        _, container, sizes = np.unique(self._containers(), return_inverse=True, return_counts=True)
+        largest = np.argsort(-sizes)
+        leaves = np.zeros(len(sizes), bool)
+        leaves[largest[:np.searchsorted(sizes[largest].cumsum(), len(self.phrases) / 2) + 1]] = True
+        leaves = leaves[container]
+        yield from self._runs(self.phrases[leaves], self.counts[leaves])
+        self.phrases, self.counts = self.phrases[~leaves], self.counts[~leaves]
+        self.left = ROOM - len(self.phrases)
+
+    def _runs(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """Rows of ``_RUN``: the phrases of each language and part in order."""
-        words, hashes, langs = (list(c) for c in zip(*self.known))
-        columns = [paths >> _ID_BITS * i & _ID for i in range(max(2, self.longest))]
+        words, hashes, langs = zip(*self.known)
         names = pa.array([None, *words[1:]], pa.binary())
-        phrases = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in columns), b" ", null_handling="skip")
+        ranks = np.zeros(len(words), np.int64)
+        ranks[pc.sort_indices(names, null_placement="at_start").to_numpy()] = np.arange(len(words))
         hashes = np.array(hashes, np.int64)
-        group = np.array(langs)[columns[0]] * self.parts + (31 * hashes[columns[0]] + hashes[columns[1]]) % self.parts
-        order = pc.sort_indices(pa.table({"group": group, "phrase": phrases}),
-                                [("group", "ascending"), ("phrase", "ascending")])
-        phrases, counts, group = phrases.take(order), counts[order.to_numpy()], group[order.to_numpy()]
-        offsets = np.frombuffer(phrases.buffers()[1], "<i4", len(phrases) + 1)
-        text = memoryview(phrases.buffers()[2] or b"")
+        ids = [phrases >> _ID_BITS * i & _ID for i in (2, 1, 0)]
+        group = np.array(langs)[ids[0]] * self.parts + (31 * hashes[ids[0]] + hashes[ids[1]]) % self.parts
+        order = np.argsort(ranks[ids[0]] << 2 * _ID_BITS | ranks[ids[1]] << _ID_BITS | ranks[ids[2]])
+        order = order[np.argsort(group[order], kind="stable")]
+        group, counts, ids = group[order], counts[order].astype("<i4"), [c[order] for c in ids]
         by_number = list(self.ids)
         starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(group)]):
             lang, part = divmod(int(group[start]), self.parts)
-            run = text[offsets[start]:offsets[end]]
-            yield (by_number[lang], part, pa.compress(run, "zstd", asbytes=True), len(run),
-                   np.diff(offsets[start:end + 1]).tobytes(), counts[start:end].tobytes())
+            run = pc.binary_join_element_wise(*(names.take(pa.array(c[start:end])) for c in ids), b" ",
+                                              null_handling="skip")
+            offsets = np.frombuffer(run.buffers()[1], "<i4", len(run) + 1)
+            text = memoryview(run.buffers()[2])[:offsets[-1]]
+            yield (by_number[lang], part, pa.compress(text, "zstd", asbytes=True), len(text),
+                   np.diff(offsets).tobytes(), counts[start:end].tobytes())
 
 
 def _count(longest: int, parts: int):

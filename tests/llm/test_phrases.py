@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -75,5 +76,22 @@ def test_runs_add_up_whatever_leaves_the_trie(monkeypatch, room, known, burst):
     assert got == want and all(len(p) == 1 for p in parts.values())
 
 
+def test_words_are_counted_many_at_a_time():
+    trie, words, lines = phrases.PhraseTrie(3, 4), [b"%d" % (i % 50) for i in range(10_000)], []
+
+    def trace(frame, event, arg):
+        lines.append(event)
+        return trace
+
+    trie.add("en", words)
+    before = sys.gettrace()
+    sys.settrace(trace)
+    try:
+        trie.add("en", words)
+    finally:
+        sys.settrace(before)
+    assert 0 < len(lines) < 100
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
