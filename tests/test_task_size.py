@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel import session
 from cartwheel.operators.checks import foreign_key_violations
@@ -69,3 +70,17 @@ def test_orphans_are_found_without_comparing_all_pairs(spark, small_dir):
     found = foreign_key_violations(t["order_details"], "product_id", t["products"], "product_id", "order_detail_id")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan], plan
+
+
+def test_rows_of_one_frequent_key_are_split_up(spark, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 2000)
+    lines = spark.range(0, 40_000, 1, 8).select("id", F.when(F.col("id") % 4 > 0, 7)
+                                                .otherwise(F.col("id") % 1010).alias("product_id"))
+    products = spark.range(1000).withColumnRenamed("id", "product_id")
+    own = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, own), session.bounded_tasks(spark, lines):
+        found = foreign_key_violations(lines, "product_id", products, "product_id", "id")
+        rows = found.collect()
+    expected = {(i, i % 1010) for i in range(0, 40_000, 4) if i % 1010 >= 1000}
+    assert len(rows) == len(expected) and {tuple(row) for row in rows} == expected
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
